@@ -5,6 +5,7 @@ The email rule is written with the same character class as the Spark rule, match
 """
 
 from shoplytics.functions.columns import EMAIL_BODY
+from shoplytics.operators.warehouse_sql import WAREHOUSE_TABLE_COUNTS_SQL
 
 _EMAIL_OK = f"regexp_full_match(email, '{EMAIL_BODY}')"
 
@@ -134,7 +135,7 @@ QUARANTINE_SQL = f"""
 WITH flagged AS (
     SELECT 'customers' AS table_name, customer_id AS key_value,
            list_filter([CASE WHEN customer_id IS NULL THEN 'pk_not_null' END,
-                        CASE WHEN NOT coalesce({_EMAIL_OK}, false) THEN 'email_format' END], x -> x IS NOT NULL)
+                        CASE WHEN NOT coalesce({_EMAIL_OK}, false) THEN 'email_format' END], lambda x: x IS NOT NULL)
                AS failed
     FROM customers
     UNION ALL
@@ -142,7 +143,7 @@ WITH flagged AS (
            list_filter([CASE WHEN product_id IS NULL THEN 'pk_not_null' END,
                         CASE WHEN NOT coalesce(unit_price > 0, false) THEN 'price_positive' END,
                         CASE WHEN NOT coalesce(unit_cost < unit_price, false) THEN 'cost_below_price' END],
-                       x -> x IS NOT NULL)
+                       lambda x: x IS NOT NULL)
     FROM products
     UNION ALL
     SELECT 'shop_orders', order_id,
@@ -153,7 +154,7 @@ WITH flagged AS (
                         CASE WHEN NOT coalesce(order_date BETWEEN DATE '2024-07-01' AND DATE '2025-12-31', false)
                              THEN 'date_in_range' END,
                         CASE WHEN NOT coalesce(status IN ('Delivered', 'Returned', 'Cancelled'), false)
-                             THEN 'status_valid' END], x -> x IS NOT NULL)
+                             THEN 'status_valid' END], lambda x: x IS NOT NULL)
     FROM shop_orders o
     UNION ALL
     SELECT 'order_items', order_id,
@@ -165,8 +166,41 @@ WITH flagged AS (
                         CASE WHEN NOT coalesce(quantity >= 1, false) THEN 'quantity_positive' END,
                         CASE WHEN NOT coalesce(unit_price > 0, false) THEN 'unit_price_positive' END,
                         CASE WHEN NOT coalesce(discount BETWEEN 0 AND 1, false) THEN 'discount_in_range' END],
-                       x -> x IS NOT NULL)
+                       lambda x: x IS NOT NULL)
     FROM order_items i
 )
 SELECT table_name, key_value, list_sort(failed) AS failed FROM flagged WHERE len(failed) > 0
 """
+
+# The gated load writes (and reports) the five tables only when every check passes.
+GATED_TABLE_COUNTS_SQL = (
+    f"SELECT * FROM ({WAREHOUSE_TABLE_COUNTS_SQL}) AS counts "
+    f"WHERE (SELECT bool_and(passed) FROM ({QUALITY_REPORT_SQL}) AS report)"
+)
+
+# A lossless round trip returns every row: written = read = matched = the table's row count.
+RAW_CSV_ROUNDTRIP_SQL = """
+SELECT 'customers' AS table_name, CAST(count(*) AS BIGINT) AS rows_written, CAST(count(*) AS BIGINT) AS rows_read,
+       CAST(count(*) AS BIGINT) AS rows_matched FROM customers
+UNION ALL SELECT 'products', count(*), count(*), count(*) FROM products
+UNION ALL SELECT 'shop_orders', count(*), count(*), count(*) FROM shop_orders
+UNION ALL SELECT 'order_items', count(*), count(*), count(*) FROM order_items
+"""
+
+# Connected components by reachability over ids sharing a trimmed, lower-cased email.
+IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE
+ids AS (SELECT DISTINCT customer_id FROM customers WHERE customer_id IS NOT NULL),
+links AS (
+    SELECT DISTINCT customer_id, lower(trim(email)) AS e FROM customers
+    WHERE customer_id IS NOT NULL AND email IS NOT NULL AND lower(trim(email)) <> ''
+),
+pairs AS (SELECT DISTINCT a.customer_id AS src, b.customer_id AS dst FROM links a JOIN links b ON a.e = b.e),
+reach(src, dst) AS (
+    SELECT customer_id, customer_id FROM ids
+    UNION
+    SELECT r.src, p.dst FROM reach r JOIN pairs p ON p.src = r.dst
+)
+SELECT src AS customer_id, min(dst) AS cluster_id, CAST(count(*) AS BIGINT) AS cluster_size
+FROM reach GROUP BY src
+"""

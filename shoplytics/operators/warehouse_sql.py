@@ -124,3 +124,4 @@ UNION ALL SELECT 'fact_order_items', count(*) FROM fact_order_items
 UNION ALL SELECT 'fact_orders', count(*) FROM fact_orders
 """
 )
+
