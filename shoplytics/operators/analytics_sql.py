@@ -286,3 +286,11 @@ JOIN (SELECT DISTINCT order_id, product_name FROM filter_items WHERE order_id IS
 GROUP BY a.product_name, b.product_name
 """
 )
+
+# Days with at least one selected order: what the streaming daily revenue maintains.
+DAILY_REVENUE_WITH_ORDERS_SQL = with_dashboard(
+    """
+SELECT date_key, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(sum(revenue) AS DECIMAL(38,6)) AS revenue
+FROM orders_enriched WHERE status IN ('Delivered', 'Returned') GROUP BY date_key
+"""
+)

@@ -204,3 +204,6 @@ reach(src, dst) AS (
 SELECT src AS customer_id, min(dst) AS cluster_id, CAST(count(*) AS BIGINT) AS cluster_size
 FROM reach GROUP BY src
 """
+
+# The violation counts of the report without its details text.
+QUALITY_COUNTS_SQL = f'SELECT "table", "check", passed, violations FROM ({QUALITY_REPORT_SQL}) AS report'

@@ -79,6 +79,16 @@ def fact_order_items(items: DataFrame, products_dim: DataFrame) -> DataFrame:
     )
 
 
+def priced_lines(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The line fact's rows and measures without the product key: each line matched to every
+    catalog row with its product_id.  Order-level facts need only the match and the cost, so
+    they read the raw catalog directly and do not wait for the product keys."""
+    catalog = products.select("product_id", "unit_cost")
+    return items.join(catalog, "product_id").select(
+        "order_id", line_revenue().alias("line_revenue"), line_cost().alias("line_cost")
+    )
+
+
 def _order_lines_summary(line_fact: DataFrame) -> DataFrame:
     """Per order_id: matched line count and summed revenue, cost and line profit."""
     return line_fact.groupBy("order_id").agg(
@@ -242,7 +252,8 @@ class Star:
 
     @cached_property
     def order_fact_wide(self) -> DataFrame:
-        return order_fact_with_customer(self.raw.orders, self.dim_customers, self.fact_order_items)
+        lines = priced_lines(self.raw.items, self.raw.products)
+        return order_fact_with_customer(self.raw.orders, self.dim_customers, lines)
 
     @cached_property
     def fact_orders(self) -> DataFrame:
