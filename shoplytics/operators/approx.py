@@ -66,8 +66,12 @@ def _uniform(seed: int, col: str):
     return bits.cast("double") / F.lit(float(1 << 53))
 
 
-def stratified_order_sample(orders: DataFrame, k: int = 100, seed: int = 42) -> DataFrame:
-    """min(k, m) distinct order ids per month, uniformly at random and reproducible for a seed."""
+def stratified_order_sample(orders: DataFrame, k: int = 100, seed: int = 42, margin: float | None = None) -> DataFrame:
+    """min(k, m) distinct order ids per month, uniformly at random and reproducible for a seed.
+
+    ``margin`` is the expected number of candidates kept per month by the first pass (default
+    k + 8 sqrt(k) + 16); it changes only the work done, never the result.
+    """
     ids = (
         orders.where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull())
         .select(year_month("order_date").alias("year_month"), "order_id")
@@ -76,7 +80,7 @@ def stratified_order_sample(orders: DataFrame, k: int = 100, seed: int = 42) ->
     )
     # One row per month: the number of months is bounded by the order-date span.
     sizes = ids.groupBy("year_month").agg(F.count(F.lit(1)).alias("_m"))
-    margin = k + 8.0 * k**0.5 + 16.0
+    margin = float(margin) if margin is not None else k + 8.0 * k**0.5 + 16.0
     cutoff = sizes.select(
         "year_month", "_m", F.least(F.lit(1.0), F.lit(margin) / F.col("_m")).alias("_cut")
     )
