@@ -131,8 +131,7 @@ def _with_share(grouped: DataFrame, value: str, share: str, by: list[str] | None
         totals = grouped.groupBy(*by).agg(F.sum(value).alias("_total"))
         joined = grouped.join(totals, by)
     else:
-        totals = grouped.agg(F.sum(value).alias("_total"))
-        joined = grouped.crossJoin(totals)
+        joined = grouped.withColumn("_total", grouped.agg(F.sum(value)).scalar())
     return joined.withColumn(share, ratio(value, "_total")).drop("_total")
 
 
@@ -367,19 +366,33 @@ def null_group_keys(selected_orders: DataFrame, served_items: DataFrame) -> Data
 def frequently_bought_together(selected_items: DataFrame) -> DataFrame:
     """Unordered pairs of distinct product names sharing a selected order, with the number of such orders.
 
-    Each order contributes its set of distinct names once; the self-join on order_id then emits
-    only the pairs that order really holds (name_a < name_b), and the pair counts are a grouped
-    aggregate.  Pairs seen once are kept.
+    Each order is reduced to its sorted set of distinct names (a hot order collapses map-side to
+    at most one entry per name), identical baskets are counted once, and only then are a
+    basket's pairs (name_a < name_b) emitted, weighted by how many orders hold that basket.
+    Pairs are therefore generated per distinct basket, not per order, and no self-join is needed.
     """
     baskets = (
         selected_items.where(F.col("order_id").isNotNull() & F.col("product_name").isNotNull())
-        .select("order_id", "product_name")
-        .distinct()
+        .groupBy("order_id")
+        .agg(F.array_sort(F.collect_set("product_name")).alias("basket"))
+        .where(F.size("basket") >= 2)
+        .groupBy("basket")
+        .agg(F.count(F.lit(1)).alias("_orders"))
+    )
+    n = F.size("basket")
+    pairs = F.flatten(
+        F.transform(
+            F.sequence(F.lit(1), n - 1),
+            lambda i: F.transform(
+                F.slice("basket", i + 1, n - i),
+                lambda b: F.struct(F.element_at("basket", i).alias("name_a"), b.alias("name_b")),
+            ),
+        )
+    )
+    exploded = baskets.select(F.explode(pairs).alias("p"), "_orders")
+    return exploded.groupBy(F.col("p.name_a").alias("name_a"), F.col("p.name_b").alias("name_b")).agg(
+        F.sum("_orders").cast("long").alias("orders")
     )
-    a = baskets.select("order_id", F.col("product_name").alias("name_a"))
-    b = baskets.select("order_id", F.col("product_name").alias("name_b"))
-    pairs = a.join(b, "order_id").where(F.col("name_a") < F.col("name_b"))
-    return pairs.groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def snapshot_rows(panels: dict[str, DataFrame]) -> DataFrame:

@@ -52,11 +52,9 @@ def approx_order_value_quantiles(selected_orders: DataFrame, quantiles=QUANTILES
 def heavy_hitter_products(items: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Product ids carrying at least ``share`` of all lines with a non-null product id, with line counts."""
     counts = items.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
-    total = counts.agg(F.sum("lines").alias("_total"))
-    return (
-        counts.crossJoin(total)
-        .where(F.col("lines") >= F.col("_total") * F.lit(share))
-        .select("product_id", F.col("lines").cast("double").alias("lines_estimate"))
+    total = counts.agg(F.sum("lines")).scalar()
+    return counts.where(F.col("lines") >= total * F.lit(share)).select(
+        "product_id", F.col("lines").cast("double").alias("lines_estimate")
     )
 
 

@@ -5,8 +5,8 @@ buyers *in its signup month* (period 0), not of its signups, so values above 100
 periods before the signup month (negative) are kept.
 
 The matrix is cohorts x observed periods.  Both sets are bounded by the number of calendar
-months spanned by the data (a few hundred at most), so the period list travels as one small
-array that is exploded next to each cohort; the per-cell counts come from a grouped aggregate.
+months spanned by the data (a few hundred at most), so the period list is one small array
+(a scalar subquery) that is exploded next to each cohort; the per-cell counts come from a grouped aggregate.
 """
 
 from __future__ import annotations
@@ -35,9 +35,9 @@ def cohort_activity(assigned: DataFrame) -> DataFrame:
 
 def cohort_matrix(activity: DataFrame) -> DataFrame:
     """Every observed cohort by every observed period, with 0 where the cohort has no buyers."""
-    periods = activity.agg(F.array_sort(F.collect_set("periods_since")).alias("_periods"))
+    periods = activity.agg(F.array_sort(F.collect_set("periods_since"))).scalar()
     cohorts = activity.select("cohort").distinct()
-    grid = cohorts.crossJoin(F.broadcast(periods)).select("cohort", F.explode("_periods").alias("periods_since"))
+    grid = cohorts.select("cohort", F.explode(periods).alias("periods_since"))
     return grid.join(activity, ["cohort", "periods_since"], "left").select(
         "cohort", "periods_since", F.coalesce("customers", F.lit(0)).cast("long").alias("customers")
     )

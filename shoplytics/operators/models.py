@@ -28,15 +28,15 @@ RFM_COLUMNS = ["recency_days", "frequency", "monetary"]
 def rfm_features(selected_orders: DataFrame) -> DataFrame:
     """Per customer_key: days since its last order (as of the last selected order date), distinct
     orders, and summed revenue as a double."""
-    as_of = selected_orders.agg(F.max("order_date").alias("_as_of"))
+    as_of = selected_orders.agg(F.max("order_date")).scalar()
     per_customer = selected_orders.groupBy("customer_key").agg(
         F.max("order_date").alias("_last"),
         F.count_distinct("order_id").alias("frequency"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("monetary"),
     )
-    return per_customer.crossJoin(as_of).select(
+    return per_customer.select(
         "customer_key",
-        F.datediff("_as_of", "_last").cast("double").alias("recency_days"),
+        F.datediff(as_of, "_last").cast("double").alias("recency_days"),
         F.col("frequency").cast("double").alias("frequency"),
         "monetary",
     )
@@ -104,8 +104,8 @@ def monthly_revenue_forecast(monthly: DataFrame, horizon: int = 3) -> DataFrame:
     points = monthly.where(F.col("revenue").isNotNull()).select(
         "year_month", month_start.alias("_month"), F.col("revenue").cast("double").alias("_y")
     )
-    first = points.agg(F.min("_month").alias("_first"), F.max("_month").alias("_last"))
-    xy = points.crossJoin(first).withColumn("_x", F.months_between("_month", "_first").cast("double"))
+    first = points.agg(F.min("_month")).scalar()
+    xy = points.withColumn("_first", first).withColumn("_x", F.months_between("_month", "_first").cast("double"))
     fit = xy.agg(
         F.count(F.lit(1)).cast("double").alias("n"),
         F.sum("_x").alias("sx"),
@@ -123,10 +123,11 @@ def monthly_revenue_forecast(monthly: DataFrame, horizon: int = 3) -> DataFrame:
         "_last_x",
         "_first",
     )
-    observed = xy.crossJoin(line).select(
+    coef = line.select(F.struct("slope", "intercept").alias("c")).scalar()
+    observed = xy.select(
         "year_month",
         F.col("_y").alias("revenue"),
-        (F.col("intercept") + F.col("slope") * F.col("_x")).alias("trend"),
+        (coef.getField("intercept") + coef.getField("slope") * F.col("_x")).alias("trend"),
         F.lit(False).alias("is_forecast"),
     )
     future = line.select(

@@ -34,11 +34,11 @@ def csv_roundtrip(raw: RawTables, csv_dir: str) -> DataFrame:
     for name, written in raw.by_name().items():
         read = back[name]
         matched = _blank_as_null(written).intersectAll(_blank_as_null(read))
-        part = (
-            written.agg(F.count(F.lit(1)).alias("rows_written"))
-            .crossJoin(read.agg(F.count(F.lit(1)).alias("rows_read")))
-            .crossJoin(matched.agg(F.count(F.lit(1)).alias("rows_matched")))
-            .select(F.lit(name).alias("table_name"), "rows_written", "rows_read", "rows_matched")
+        part = written.agg(F.count(F.lit(1)).alias("rows_written")).select(
+            F.lit(name).alias("table_name"),
+            "rows_written",
+            read.agg(F.count(F.lit(1))).scalar().alias("rows_read"),
+            matched.agg(F.count(F.lit(1))).scalar().alias("rows_matched"),
         )
         out = part if out is None else out.unionByName(part)
     return out

@@ -186,11 +186,15 @@ def items_enriched(warehouse: Warehouse) -> DataFrame:
 
 def order_date_bounds(orders: DataFrame, served_orders: DataFrame) -> DataFrame:
     """First and last raw order date (calendar bounds) and served order date (dashboard default range)."""
-    raw = orders.agg(F.min("order_date").alias("raw_first"), F.max("order_date").alias("raw_last"))
     served = served_orders.agg(
-        F.min("order_date").alias("served_first"), F.max("order_date").alias("served_last")
+        F.struct(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    ).scalar()
+    return orders.agg(F.min("order_date").alias("raw_first"), F.max("order_date").alias("raw_last")).select(
+        "raw_first",
+        "raw_last",
+        served.getField("first").alias("served_first"),
+        served.getField("last").alias("served_last"),
     )
-    return raw.crossJoin(served)
 
 
 def distinct_categories(served_items: DataFrame) -> DataFrame:
@@ -219,9 +223,9 @@ def warehouse_audit(warehouse: Warehouse) -> DataFrame:
     orphans = (
         warehouse.fact_order_items.select("product_key")
         .join(warehouse.dim_products.select("product_key"), "product_key", "left_anti")
-        .agg(F.count(F.lit(1)).alias("orphan_product_lines"))
+        .agg(F.count(F.lit(1)))
     )
-    return orders.crossJoin(orphans)
+    return orders.withColumn("orphan_product_lines", orphans.scalar())
 
 
 class Star:
