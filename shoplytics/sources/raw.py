@@ -54,9 +54,25 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer input splits than the session has task slots.
+
+    A Parquet file is split at row-group boundaries, so an extract written as one file with one
+    row group is read, filtered and pre-aggregated by a single task.  Such an input is dealt
+    round-robin over ``defaultParallelism`` partitions (filters and column pruning still reach
+    the scan).  A large extract already yields at least that many splits and is left as read,
+    so no shuffle is added where the scan is already parallel.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_raw_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one raw extract stored as Parquet at ``{tables_dir}/{name}.parquet``."""
-    return conform(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"), RAW_SCHEMAS[name])
+    scan = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(conform(scan, RAW_SCHEMAS[name]))
 
 
 def read_raw(spark: SparkSession, tables_dir: str) -> RawTables:
