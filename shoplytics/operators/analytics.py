@@ -395,6 +395,59 @@ def frequently_bought_together(selected_items: DataFrame) -> DataFrame:
     )
 
 
+def state_monthly_kpis(served_orders: DataFrame) -> DataFrame:
+    """The monthly KPI mart split by customer state, for regional dashboards.
+
+    Per (year_month, non-null state) over served orders that are not cancelled (a NULL status
+    is dropped, as in the mart): distinct orders and customer keys, revenue, profit and the
+    average order value.  Summed over states, orders per month never exceed the mart's.
+    """
+    kept = served_orders.where(F.col("state").isNotNull() & (F.col("status") != F.lit("Cancelled")))
+    grouped = kept.groupBy("year_month", "state").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_key").alias("customers"),
+        F.sum("revenue").cast(REVENUE).alias("revenue"),
+        F.sum("profit").cast(REVENUE).alias("profit"),
+    )
+    return grouped.withColumn("aov", ratio("revenue", "orders"))
+
+
+def category_margin_by_month(line_fact: DataFrame, products_dim: DataFrame, selected_orders: DataFrame) -> DataFrame:
+    """Revenue, cost, profit and margin per (year_month, non-null category) over lines of the
+    selected orders (by default delivered or returned); a line counts once in each month its
+    order id has, as in the monthly category panel."""
+    categories = products_dim.select("product_key", "category").where(F.col("category").isNotNull())
+    lines = line_fact.select("order_id", "product_key", "line_revenue", "line_cost").join(categories, "product_key")
+    dated = lines.join(order_months(selected_orders), "order_id")
+    grouped = dated.groupBy("year_month", "category").agg(
+        F.sum("line_revenue").cast(REVENUE).alias("revenue"),
+        F.sum("line_cost").cast(COST).alias("cost"),
+        F.sum(F.col("line_revenue") - F.col("line_cost")).cast(REVENUE).alias("profit"),
+    )
+    return grouped.withColumn("margin", ratio("profit", "revenue"))
+
+
+def payment_method_return_rate(served_orders: DataFrame) -> DataFrame:
+    """Per non-null payment method, over delivered and returned served orders: distinct orders
+    and revenue of each status, and the returned share of orders and of revenue."""
+    kept = served_orders.where(F.col("payment_method").isNotNull() & _in("status", DEFAULT_STATUSES))
+    delivered = F.col("status") == F.lit("Delivered")
+    returned = F.col("status") == F.lit("Returned")
+    grouped = kept.groupBy("payment_method").agg(
+        F.count_distinct(F.when(delivered, F.col("order_id"))).alias("delivered_orders"),
+        F.count_distinct(F.when(returned, F.col("order_id"))).alias("returned_orders"),
+        F.coalesce(F.sum(F.when(delivered, F.col("revenue"))), F.lit(0)).cast(REVENUE).alias("delivered_revenue"),
+        F.coalesce(F.sum(F.when(returned, F.col("revenue"))), F.lit(0)).cast(REVENUE).alias("returned_revenue"),
+    )
+    return grouped.select(
+        "*",
+        ratio("returned_orders", F.col("delivered_orders") + F.col("returned_orders")).alias("order_return_rate"),
+        ratio("returned_revenue", F.col("delivered_revenue") + F.col("returned_revenue")).alias(
+            "revenue_return_rate"
+        ),
+    )
+
+
 def snapshot_rows(panels: dict[str, DataFrame]) -> DataFrame:
     """All panels of one refresh as one frame: panel name and each result row as JSON text."""
     out = None

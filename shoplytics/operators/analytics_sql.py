@@ -294,3 +294,86 @@ SELECT date_key, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(sum(re
 FROM orders_enriched WHERE status IN ('Delivered', 'Returned') GROUP BY date_key
 """
 )
+STATE_MONTHLY_KPIS_SQL = with_dashboard(
+    """
+SELECT year_month, state, orders, customers, revenue, profit,
+       CAST(revenue AS DOUBLE) / nullif(CAST(orders AS DOUBLE), 0) AS aov
+FROM (
+    SELECT year_month, state, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+           CAST(count(DISTINCT customer_key) AS BIGINT) AS customers,
+           CAST(sum(revenue) AS DECIMAL(38,6)) AS revenue, CAST(sum(profit) AS DECIMAL(38,6)) AS profit
+    FROM orders_enriched WHERE state IS NOT NULL AND status <> 'Cancelled'
+    GROUP BY year_month, state
+)
+"""
+)
+CATEGORY_MARGIN_BY_MONTH_SQL = with_dashboard(
+    """
+SELECT year_month, category, revenue, cost, profit,
+       CAST(profit AS DOUBLE) / nullif(CAST(revenue AS DOUBLE), 0) AS margin
+FROM (
+    SELECT m.year_month, p.category, CAST(sum(f.line_revenue) AS DECIMAL(38,6)) AS revenue,
+           CAST(sum(f.line_cost) AS DECIMAL(38,2)) AS cost,
+           CAST(sum(f.line_revenue - f.line_cost) AS DECIMAL(38,6)) AS profit
+    FROM fact_order_items f
+    JOIN dim_products p ON p.product_key = f.product_key
+    JOIN order_months m ON m.order_id = f.order_id
+    WHERE p.category IS NOT NULL
+    GROUP BY m.year_month, p.category
+)
+"""
+)
+PAYMENT_METHOD_RETURN_RATE_SQL = with_dashboard(
+    """
+SELECT *,
+       CAST(returned_orders AS DOUBLE) / nullif(CAST(delivered_orders + returned_orders AS DOUBLE), 0)
+           AS order_return_rate,
+       CAST(returned_revenue AS DOUBLE) / nullif(CAST(delivered_revenue + returned_revenue AS DOUBLE), 0)
+           AS revenue_return_rate
+FROM (
+    SELECT payment_method,
+           CAST(count(DISTINCT CASE WHEN status = 'Delivered' THEN order_id END) AS BIGINT) AS delivered_orders,
+           CAST(count(DISTINCT CASE WHEN status = 'Returned' THEN order_id END) AS BIGINT) AS returned_orders,
+           CAST(coalesce(sum(CASE WHEN status = 'Delivered' THEN revenue END), 0) AS DECIMAL(38,6))
+               AS delivered_revenue,
+           CAST(coalesce(sum(CASE WHEN status = 'Returned' THEN revenue END), 0) AS DECIMAL(38,6))
+               AS returned_revenue
+    FROM orders_enriched
+    WHERE payment_method IS NOT NULL AND status IN ('Delivered', 'Returned')
+    GROUP BY payment_method
+)
+"""
+)
+COHORT_REVENUE_RETENTION_SQL = with_dashboard(
+    """
+SELECT c.cohort, c.periods_since, c.revenue,
+       round_even(CAST(c.revenue AS DOUBLE) * 100 / nullif(CAST(z.revenue AS DOUBLE), 0) * 10, 0) / 10 AS revenue_pct
+FROM (
+    SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort,
+           CAST((year(order_date) - year(signup_date)) * 12 + (month(order_date) - month(signup_date)) AS INTEGER)
+               AS periods_since,
+           CAST(sum(revenue) AS DECIMAL(38,6)) AS revenue
+    FROM filter_orders WHERE signup_date IS NOT NULL
+    GROUP BY 1, 2
+) c
+LEFT JOIN (
+    SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort, CAST(sum(revenue) AS DECIMAL(38,6)) AS revenue
+    FROM filter_orders
+    WHERE signup_date IS NOT NULL AND year(order_date) = year(signup_date) AND month(order_date) = month(signup_date)
+    GROUP BY 1
+) z ON z.cohort = c.cohort
+"""
+)
+CUSTOMER_FIRST_ORDER_LAG_SQL = with_dashboard(
+    """
+SELECT cohort, CAST(count(*) AS BIGINT) AS buyers, quantile_cont(lag, 0.5) AS median_days,
+       CAST(sum(lag) AS DOUBLE) / count(*) AS mean_days
+FROM (
+    SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort,
+           date_diff('day', signup_date, min(order_date)) AS lag
+    FROM filter_orders WHERE signup_date IS NOT NULL
+    GROUP BY customer_key, signup_date
+)
+GROUP BY cohort
+"""
+)

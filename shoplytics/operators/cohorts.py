@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.columns import calendar_months_between, ratio, round_half_even
+from shoplytics.functions.columns import REVENUE, calendar_months_between, ratio, round_half_even
 
 
 def cohort_assignments(selected_orders: DataFrame) -> DataFrame:
@@ -71,6 +71,65 @@ def repeat_purchase_rate(assigned: DataFrame) -> DataFrame:
     return grouped.withColumn("repeat_rate", ratio("repeat_buyers", "buyers"))
 
 
+def cohort_revenue_retention(selected_orders: DataFrame) -> DataFrame:
+    """Revenue per observed (cohort, periods_since) cell and its percentage of the cohort's
+    period-0 revenue (one decimal, ties to even; NULL without period-0 revenue).  The revenue
+    view of the buyer retention grid; one window per cohort spans at most the observed months."""
+    assigned = selected_orders.where(F.col("signup_date").isNotNull()).select(
+        F.trunc("signup_date", "month").alias("cohort"),
+        calendar_months_between("order_date", "signup_date").alias("periods_since"),
+        "revenue",
+    )
+    cells = assigned.groupBy("cohort", "periods_since").agg(F.sum("revenue").cast(REVENUE).alias("revenue"))
+    base = F.max(F.when(F.col("periods_since") == 0, F.col("revenue"))).over(Window.partitionBy("cohort"))
+    pct = ratio(F.col("revenue").cast("double") * 100, base)
+    return cells.select("cohort", "periods_since", "revenue", round_half_even(pct, 1).alias("revenue_pct"))
+
+
+def customer_first_order_lag(selected_orders: DataFrame) -> DataFrame:
+    """Per signup cohort: buyers in the selection, and the median and mean days from signup to
+    each buyer's first selected order (negative when the order predates the signup date).
+
+    The median is exact (halfway between the two middle values for an even count) and is read
+    off a per-cohort histogram of day lags: a cohort contributes one row per distinct lag, so
+    no cohort's buyers are ever gathered in one place, however large it is.
+    """
+    first = (
+        selected_orders.where(F.col("signup_date").isNotNull())
+        .groupBy("customer_key", "signup_date")
+        .agg(F.min("order_date").alias("_first"))
+    )
+    lags = first.select(
+        F.trunc("signup_date", "month").alias("cohort"), F.datediff("_first", "signup_date").alias("lag")
+    )
+    hist = lags.groupBy("cohort", "lag").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy("cohort").orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.select(
+        "cohort",
+        "lag",
+        "_n",
+        F.sum("_n").over(running).alias("_upto"),
+        F.sum("_n").over(Window.partitionBy("cohort")).alias("_buyers"),
+    )
+    middle = (F.col("_buyers") - 1) / 2.0
+
+    def lag_at(rank):
+        return F.min(F.when((F.col("_upto") - F.col("_n") <= rank) & (rank < F.col("_upto")), F.col("lag")))
+
+    grouped = ranked.groupBy("cohort").agg(
+        F.max("_buyers").alias("buyers"),
+        lag_at(F.floor(middle)).alias("_lo"),
+        lag_at(F.ceil(middle)).alias("_hi"),
+        F.sum(F.col("lag") * F.col("_n")).alias("_total"),
+    )
+    return grouped.select(
+        "cohort",
+        "buyers",
+        ((F.col("_lo") + F.col("_hi")) / 2.0).alias("median_days"),
+        ratio("_total", "buyers").alias("mean_days"),
+    )
+
+
 def signup_cohort_sizes(customers_dim: DataFrame, activity: DataFrame) -> DataFrame:
     """Signups per signup month (each dimension row counted) beside the period-0 buyer count."""
     signups = (

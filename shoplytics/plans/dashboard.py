@@ -226,3 +226,24 @@ def signup_cohort_sizes(spark, tables_dir, **params) -> DataFrame:
 def dashboard_snapshot(spark, tables_dir, **params) -> DataFrame:
     """Every panel for one filter choice, as one long frame: panel, row number, and the row as JSON."""
     return an.snapshot_rows(dashboard(spark, tables_dir, **params).panels())
+
+
+def state_monthly_kpis(spark, tables_dir) -> DataFrame:
+    return an.state_monthly_kpis(Star(read_raw(spark, tables_dir)).orders_enriched)
+
+
+def category_margin_by_month(spark, tables_dir, **params) -> DataFrame:
+    d = dashboard(spark, tables_dir, **params)
+    return an.category_margin_by_month(d.star.fact_order_items, d.star.dim_products, d.orders)
+
+
+def payment_method_return_rate(spark, tables_dir) -> DataFrame:
+    return an.payment_method_return_rate(Star(read_raw(spark, tables_dir)).orders_enriched)
+
+
+def cohort_revenue_retention(spark, tables_dir, **params) -> DataFrame:
+    return co.cohort_revenue_retention(dashboard(spark, tables_dir, **params).orders)
+
+
+def customer_first_order_lag(spark, tables_dir, **params) -> DataFrame:
+    return co.customer_first_order_lag(dashboard(spark, tables_dir, **params).orders)

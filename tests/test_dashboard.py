@@ -44,6 +44,11 @@ CASES = [
     ("latest_cohort_retention", dash.latest_cohort_retention, asql.LATEST_COHORT_RETENTION_SQL),
     ("repeat_purchase_rate", dash.repeat_purchase_rate, asql.REPEAT_PURCHASE_RATE_SQL),
     ("signup_cohort_sizes", dash.signup_cohort_sizes, asql.SIGNUP_COHORT_SIZES_SQL),
+    ("state_monthly_kpis", dash.state_monthly_kpis, asql.STATE_MONTHLY_KPIS_SQL),
+    ("category_margin_by_month", dash.category_margin_by_month, asql.CATEGORY_MARGIN_BY_MONTH_SQL),
+    ("payment_method_return_rate", dash.payment_method_return_rate, asql.PAYMENT_METHOD_RETURN_RATE_SQL),
+    ("cohort_revenue_retention", dash.cohort_revenue_retention, asql.COHORT_REVENUE_RETENTION_SQL),
+    ("customer_first_order_lag", dash.customer_first_order_lag, asql.CUSTOMER_FIRST_ORDER_LAG_SQL),
     ("quality_report", qual.quality_report, qsql.QUALITY_REPORT_SQL),
     ("quality_summary", qual.quality_summary, qsql.QUALITY_SUMMARY_SQL),
     ("invalid_emails", qual.invalid_emails, qsql.INVALID_EMAILS_SQL),

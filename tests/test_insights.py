@@ -191,3 +191,44 @@ def test_csv_roundtrip_keeps_awkward_text(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "extracts")
     got = {r.table_name: r for r in csv_roundtrip(raw, out).collect()}
     assert got["customers"].rows_matched == len(awkward)
+
+
+def test_first_order_lag_median_matches_brute_force(spark):
+    from shoplytics.operators.cohorts import customer_first_order_lag
+
+    d = dt.date
+    rows = [
+        # Cohort 2023-01: four buyers (even count), one first order before signup (lag -3),
+        # one buyer with several orders (only the first counts).
+        (1, d(2023, 1, 10), d(2023, 1, 7), D("1")),
+        (2, d(2023, 1, 15), d(2023, 1, 20), D("1")),
+        (2, d(2023, 1, 15), d(2023, 3, 1), D("1")),
+        (3, d(2023, 1, 31), d(2023, 2, 10), D("1")),
+        (4, d(2023, 1, 1), d(2023, 1, 1), D("1")),
+        # Cohort 2023-02: a single buyer.
+        (5, d(2023, 2, 28), d(2023, 4, 1), D("1")),
+    ]
+    # A hot cohort: many buyers sharing few lag values, plus repeated orders of one buyer.
+    for key in range(100, 401):
+        rows.append((key, d(2023, 3, 1), d(2023, 3, 1) + dt.timedelta(days=key % 7), D("1")))
+    rows += [(100, d(2023, 3, 1), d(2023, 5, 1), D("1"))] * 50
+    # A buyer without a signup date belongs to no cohort.
+    rows.append((999, None, d(2023, 3, 5), D("1")))
+    orders = spark.createDataFrame(rows, "customer_key long, signup_date date, order_date date, revenue decimal(38,6)")
+
+    firsts = {}
+    for key, signup, ordered, _ in rows:
+        if signup is None:
+            continue
+        earliest = firsts.get(key, (ordered, signup))[0]
+        firsts[key] = min(earliest, ordered), signup
+    lags = defaultdict(list)
+    for first, signup in firsts.values():
+        lags[signup.replace(day=1)].append((first - signup).days)
+
+    got = {r.cohort: r for r in customer_first_order_lag(orders).collect()}
+    assert set(got) == set(lags)
+    for cohort, values in lags.items():
+        assert got[cohort].buyers == len(values)
+        assert got[cohort].median_days == pytest.approx(float(np.median(values)))
+        assert got[cohort].mean_days == pytest.approx(float(np.mean(values)))
