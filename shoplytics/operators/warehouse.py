@@ -170,9 +170,28 @@ def orders_enriched(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def items_enriched_from_raw(items: DataFrame, products_dim: DataFrame) -> DataFrame:
-    """Serving line frame in one join: each matched line with its revenue, product name and category."""
-    catalog = products_dim.select("product_id", "product_name", "category")
+def served_order_headers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """order_id, order_date, status and payment_method of each dated order version that has a
+    matching customer row, without building the customer keys.
+
+    The served orders are these versions restricted to orders with at least one matched line.
+    A line panel starts from a matched line of the order, so for choosing which lines belong to
+    a selection these headers select exactly the same order ids as the keyed serving frame.
+    """
+    known = customers.select("customer_id").where(F.col("customer_id").isNotNull())
+    return (
+        orders.where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull())
+        .join(known, "customer_id", "left_semi")
+        .select("order_id", "order_date", "status", "payment_method")
+    )
+
+
+def items_enriched_from_raw(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Serving line frame in one join: each matched line with its revenue, product name and category.
+
+    The product dimension holds every raw catalog row unchanged, so the raw catalog gives the
+    same matches and attributes without waiting for the product keys."""
+    catalog = products.select("product_id", "product_name", "category")
     return items.join(catalog, "product_id").select(
         "order_id", "quantity", line_revenue().alias("line_revenue"), "product_name", "category"
     )
@@ -269,7 +288,11 @@ class Star:
 
     @cached_property
     def items_enriched(self) -> DataFrame:
-        return items_enriched_from_raw(self.raw.items, self.dim_products)
+        return items_enriched_from_raw(self.raw.items, self.raw.products)
+
+    @cached_property
+    def served_order_headers(self) -> DataFrame:
+        return served_order_headers(self.raw.orders, self.raw.customers)
 
     def monthly_kpis(self) -> DataFrame:
         return monthly_kpis(self.fact_orders)

@@ -33,7 +33,9 @@ class Dashboard:
 
     @cached_property
     def items(self) -> DataFrame:
-        return an.filter_items(self.star.items_enriched, self.orders, self.filter)
+        # Lines need only which orders are selected, not the customer keys of the order frame.
+        headers = an.filter_orders(self.star.served_order_headers, self.filter)
+        return an.filter_items(self.star.items_enriched, headers, self.filter)
 
     @cached_property
     def assignments(self) -> DataFrame:
