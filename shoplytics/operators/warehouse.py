@@ -171,8 +171,8 @@ def orders_enriched(warehouse: Warehouse) -> DataFrame:
 
 
 def served_order_headers(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """order_id, order_date, status and payment_method of each dated order version that has a
-    matching customer row, without building the customer keys.
+    """order_id, order_date, year_month, status and payment_method of each dated order version
+    that has a matching customer row, without building the customer keys.
 
     The served orders are these versions restricted to orders with at least one matched line.
     A line panel starts from a matched line of the order, so for choosing which lines belong to
@@ -182,7 +182,7 @@ def served_order_headers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return (
         orders.where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull())
         .join(known, "customer_id", "left_semi")
-        .select("order_id", "order_date", "status", "payment_method")
+        .select("order_id", "order_date", year_month("order_date").alias("year_month"), "status", "payment_method")
     )
 
 

@@ -31,11 +31,14 @@ class Dashboard:
     def orders(self) -> DataFrame:
         return an.filter_orders(self.star.orders_enriched, self.filter)
 
+    @cached_property
+    def headers(self) -> DataFrame:
+        """The selection as order headers without customer keys: enough to pick lines and months."""
+        return an.filter_orders(self.star.served_order_headers, self.filter)
+
     @cached_property
     def items(self) -> DataFrame:
-        # Lines need only which orders are selected, not the customer keys of the order frame.
-        headers = an.filter_orders(self.star.served_order_headers, self.filter)
-        return an.filter_items(self.star.items_enriched, headers, self.filter)
+        return an.filter_items(self.star.items_enriched, self.headers, self.filter)
 
     @cached_property
     def assignments(self) -> DataFrame:
@@ -120,12 +123,12 @@ def revenue_by_state(spark, tables_dir, **params) -> DataFrame:
 
 def monthly_category_revenue(spark, tables_dir, **params) -> DataFrame:
     d = dashboard(spark, tables_dir, **params)
-    return an.monthly_category_revenue(d.items, d.orders)
+    return an.monthly_category_revenue(d.items, d.headers)
 
 
 def monthly_units_by_category(spark, tables_dir, **params) -> DataFrame:
     d = dashboard(spark, tables_dir, **params)
-    return an.monthly_units_by_category(d.items, d.orders)
+    return an.monthly_units_by_category(d.items, d.headers)
 
 
 def daily_revenue(spark, tables_dir, statuses=DEFAULT_STATUSES) -> DataFrame:
@@ -139,7 +142,7 @@ def status_mix_by_month(spark, tables_dir) -> DataFrame:
 
 def return_rate_by_category(spark, tables_dir) -> DataFrame:
     star = Star(read_raw(spark, tables_dir))
-    return an.return_rate_by_category(star.items_enriched, star.orders_enriched)
+    return an.return_rate_by_category(star.items_enriched, star.served_order_headers)
 
 
 def customer_value_summary(spark, tables_dir, **params) -> DataFrame:
