@@ -107,17 +107,30 @@ def order_fact_with_customer(orders: DataFrame, customers_dim: DataFrame, line_f
     distinct order version is counted once with its number of copies, and the per-order line
     totals are multiplied by that count.
     """
+    return _order_rows(orders, customers_dim, line_fact, ["customer_key"])
+
+
+def order_fact_without_key(orders: DataFrame, customers: DataFrame, line_fact: DataFrame) -> DataFrame:
+    """:func:`order_fact_with_customer` without customer_key, joined to the raw customer rows.
+
+    The customer dimension holds every raw customer row unchanged, so this has exactly the same
+    rows and measures; order-level panels that never look at the key read it and skip sorting
+    and checkpointing the dimension."""
+    return _order_rows(orders, customers, line_fact, [])
+
+
+def _order_rows(orders: DataFrame, customers: DataFrame, line_fact: DataFrame, key: list[str]) -> DataFrame:
     versions = (
         orders.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull())
         .groupBy("order_id", "customer_id", "order_date", "status", "payment_method")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    customers = customers_dim.select("customer_id", "customer_key", "signup_date", "state")
-    joined = versions.join(_order_lines_summary(line_fact), "order_id").join(customers, "customer_id")
+    matched = customers.select("customer_id", *key, "signup_date", "state")
+    joined = versions.join(_order_lines_summary(line_fact), "order_id").join(matched, "customer_id")
     copies = F.col("copies")
     return joined.select(
         "order_id",
-        "customer_key",
+        *key,
         F.col("order_date").alias("date_key"),
         "status",
         "payment_method",
@@ -149,9 +162,10 @@ def monthly_kpis(fact: DataFrame) -> DataFrame:
 
 
 def orders_enriched_from_fact(wide_fact: DataFrame) -> DataFrame:
-    """Serving frame from :func:`order_fact_with_customer`: dated orders with month, signup and state."""
+    """Serving frame from :func:`order_fact_with_customer` (or its key-free form): dated orders
+    with month, signup and state."""
     return wide_fact.where(F.col("date_key").isNotNull()).select(
-        *FACT_ORDER_COLUMNS,
+        *[c for c in FACT_ORDER_COLUMNS if c in wide_fact.columns],
         F.col("date_key").alias("order_date"),
         year_month("date_key").alias("year_month"),
         "signup_date",
@@ -290,6 +304,16 @@ class Star:
     def items_enriched(self) -> DataFrame:
         return items_enriched_from_raw(self.raw.items, self.raw.products)
 
+    @cached_property
+    def order_fact_unkeyed(self) -> DataFrame:
+        lines = priced_lines(self.raw.items, self.raw.products)
+        return order_fact_without_key(self.raw.orders, self.raw.customers, lines)
+
+    @cached_property
+    def orders_enriched_unkeyed(self) -> DataFrame:
+        """The serving order frame without customer_key, for panels that never use the key."""
+        return orders_enriched_from_fact(self.order_fact_unkeyed)
+
     @cached_property
     def served_order_headers(self) -> DataFrame:
         return served_order_headers(self.raw.orders, self.raw.customers)

@@ -31,6 +31,13 @@ class Dashboard:
     def orders(self) -> DataFrame:
         return an.filter_orders(self.star.orders_enriched, self.filter)
 
+    @cached_property
+    def sales(self) -> DataFrame:
+        """The selected orders without customer_key: same rows as :attr:`orders`, for order-level
+        panels served on their own.  The snapshot uses :attr:`orders` for every panel, since its
+        cohort panel needs the keys anyway and one order frame then serves all of them."""
+        return an.filter_orders(self.star.orders_enriched_unkeyed, self.filter)
+
     @cached_property
     def headers(self) -> DataFrame:
         """The selection as order headers without customer keys: enough to pick lines and months."""
@@ -94,11 +101,11 @@ def filter_items(spark, tables_dir, **params) -> DataFrame:
 
 
 def kpi_summary(spark, tables_dir, **params) -> DataFrame:
-    return an.kpi_summary(dashboard(spark, tables_dir, **params).orders)
+    return an.kpi_summary(dashboard(spark, tables_dir, **params).sales)
 
 
 def monthly_revenue(spark, tables_dir, **params) -> DataFrame:
-    return an.monthly_revenue(dashboard(spark, tables_dir, **params).orders)
+    return an.monthly_revenue(dashboard(spark, tables_dir, **params).sales)
 
 
 def revenue_by_category(spark, tables_dir, **params) -> DataFrame:
@@ -114,7 +121,7 @@ def top_products(spark, tables_dir, k: int = 10, **params) -> DataFrame:
 
 
 def revenue_by_payment(spark, tables_dir, **params) -> DataFrame:
-    return an.revenue_by_payment(dashboard(spark, tables_dir, **params).orders)
+    return an.revenue_by_payment(dashboard(spark, tables_dir, **params).sales)
 
 
 def revenue_by_state(spark, tables_dir, **params) -> DataFrame:
@@ -133,11 +140,11 @@ def monthly_units_by_category(spark, tables_dir, **params) -> DataFrame:
 
 def daily_revenue(spark, tables_dir, statuses=DEFAULT_STATUSES) -> DataFrame:
     star = Star(read_raw(spark, tables_dir))
-    return an.daily_revenue(star.orders_enriched, star.dim_dates, statuses)
+    return an.daily_revenue(star.orders_enriched_unkeyed, star.dim_dates, statuses)
 
 
 def status_mix_by_month(spark, tables_dir) -> DataFrame:
-    return an.status_mix_by_month(Star(read_raw(spark, tables_dir)).orders_enriched)
+    return an.status_mix_by_month(Star(read_raw(spark, tables_dir)).orders_enriched_unkeyed)
 
 
 def return_rate_by_category(spark, tables_dir) -> DataFrame:
@@ -161,7 +168,7 @@ def product_profitability(spark, tables_dir, **params) -> DataFrame:
 
 
 def basket_size_distribution(spark, tables_dir) -> DataFrame:
-    return an.basket_size_distribution(Star(read_raw(spark, tables_dir)).fact_orders)
+    return an.basket_size_distribution(Star(read_raw(spark, tables_dir)).order_fact_unkeyed)
 
 
 def new_vs_returning_customers(spark, tables_dir, **params) -> DataFrame:
@@ -169,11 +176,11 @@ def new_vs_returning_customers(spark, tables_dir, **params) -> DataFrame:
 
 
 def rolling_three_month_revenue(spark, tables_dir, **params) -> DataFrame:
-    return an.rolling_three_month_revenue(an.monthly_revenue(dashboard(spark, tables_dir, **params).orders))
+    return an.rolling_three_month_revenue(an.monthly_revenue(dashboard(spark, tables_dir, **params).sales))
 
 
 def payment_mix_by_month(spark, tables_dir, **params) -> DataFrame:
-    return an.payment_mix_by_month(dashboard(spark, tables_dir, **params).orders)
+    return an.payment_mix_by_month(dashboard(spark, tables_dir, **params).sales)
 
 
 def price_deviation_lines(spark, tables_dir, threshold: float = 0.10) -> DataFrame:
@@ -243,7 +250,7 @@ def category_margin_by_month(spark, tables_dir, **params) -> DataFrame:
 
 
 def payment_method_return_rate(spark, tables_dir) -> DataFrame:
-    return an.payment_method_return_rate(Star(read_raw(spark, tables_dir)).orders_enriched)
+    return an.payment_method_return_rate(Star(read_raw(spark, tables_dir)).orders_enriched_unkeyed)
 
 
 def cohort_revenue_retention(spark, tables_dir, **params) -> DataFrame:
