@@ -243,12 +243,14 @@ def top_customers(value_summary: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def product_profitability(line_fact: DataFrame, products_dim: DataFrame, selected_orders: DataFrame) -> DataFrame:
-    """Units, revenue, cost, profit and margin per product_id over lines of the selected orders."""
+def product_profitability(costed_lines: DataFrame, selected_orders: DataFrame) -> DataFrame:
+    """Units, revenue, cost, profit and margin per product_id over lines of the selected orders.
+
+    ``costed_lines`` are the line fact's rows with the matched catalog row's product_id (see
+    :func:`shoplytics.operators.warehouse.costed_lines`)."""
     wanted = selected_orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    lines = line_fact.join(wanted, "order_id", "left_semi")
-    ids = products_dim.select("product_key", "product_id").where(F.col("product_id").isNotNull())
-    grouped = lines.join(ids, "product_key").groupBy("product_id").agg(
+    lines = costed_lines.where(F.col("product_id").isNotNull()).join(wanted, "order_id", "left_semi")
+    grouped = lines.groupBy("product_id").agg(
         F.sum("quantity").cast("long").alias("units"),
         F.sum("line_revenue").cast(REVENUE).alias("revenue"),
         F.sum("line_cost").cast(COST).alias("cost"),
@@ -412,12 +414,11 @@ def state_monthly_kpis(served_orders: DataFrame) -> DataFrame:
     return grouped.withColumn("aov", ratio("revenue", "orders"))
 
 
-def category_margin_by_month(line_fact: DataFrame, products_dim: DataFrame, selected_orders: DataFrame) -> DataFrame:
+def category_margin_by_month(costed_lines: DataFrame, selected_orders: DataFrame) -> DataFrame:
     """Revenue, cost, profit and margin per (year_month, non-null category) over lines of the
     selected orders (by default delivered or returned); a line counts once in each month its
     order id has, as in the monthly category panel."""
-    categories = products_dim.select("product_key", "category").where(F.col("category").isNotNull())
-    lines = line_fact.select("order_id", "product_key", "line_revenue", "line_cost").join(categories, "product_key")
+    lines = costed_lines.where(F.col("category").isNotNull())
     dated = lines.join(order_months(selected_orders), "order_id")
     grouped = dated.groupBy("year_month", "category").agg(
         F.sum("line_revenue").cast(REVENUE).alias("revenue"),

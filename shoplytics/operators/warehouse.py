@@ -89,6 +89,21 @@ def priced_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def costed_lines(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The line fact's rows with the matched catalog row's product_id and category instead of
+    the product key.  Joining the line fact to the product dimension by key returns the same
+    catalog row, so product and category rollups read this and skip the keyed dimension."""
+    catalog = products.select("product_id", "category", "unit_cost")
+    return items.join(catalog, "product_id").select(
+        "order_id",
+        "product_id",
+        "category",
+        "quantity",
+        line_revenue().alias("line_revenue"),
+        line_cost().alias("line_cost"),
+    )
+
+
 def _order_lines_summary(line_fact: DataFrame) -> DataFrame:
     """Per order_id: matched line count and summed revenue, cost and line profit."""
     return line_fact.groupBy("order_id").agg(
@@ -314,6 +329,10 @@ class Star:
         """The serving order frame without customer_key, for panels that never use the key."""
         return orders_enriched_from_fact(self.order_fact_unkeyed)
 
+    @cached_property
+    def costed_lines(self) -> DataFrame:
+        return costed_lines(self.raw.items, self.raw.products)
+
     @cached_property
     def served_order_headers(self) -> DataFrame:
         return served_order_headers(self.raw.orders, self.raw.customers)

@@ -164,7 +164,7 @@ def top_customers(spark, tables_dir, k: int = 100, **params) -> DataFrame:
 
 def product_profitability(spark, tables_dir, **params) -> DataFrame:
     d = dashboard(spark, tables_dir, **params)
-    return an.product_profitability(d.star.fact_order_items, d.star.dim_products, d.orders)
+    return an.product_profitability(d.star.costed_lines, d.headers)
 
 
 def basket_size_distribution(spark, tables_dir) -> DataFrame:
@@ -246,7 +246,7 @@ def state_monthly_kpis(spark, tables_dir) -> DataFrame:
 
 def category_margin_by_month(spark, tables_dir, **params) -> DataFrame:
     d = dashboard(spark, tables_dir, **params)
-    return an.category_margin_by_month(d.star.fact_order_items, d.star.dim_products, d.orders)
+    return an.category_margin_by_month(d.star.costed_lines, d.headers)
 
 
 def payment_method_return_rate(spark, tables_dir) -> DataFrame:
