@@ -195,7 +195,7 @@ def discount_impact(spark, tables_dir) -> DataFrame:
 
 def null_group_keys(spark, tables_dir) -> DataFrame:
     d = dashboard(spark, tables_dir)
-    return an.null_group_keys(d.orders, d.star.items_enriched)
+    return an.null_group_keys(d.sales, d.star.items_enriched)
 
 
 def frequently_bought_together(spark, tables_dir, **params) -> DataFrame:
