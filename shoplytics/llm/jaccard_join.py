@@ -33,8 +33,8 @@ from shoplytics.operators.components import connected_components
 FREQUENT = 1000
 #: N-grams of one block of a family; one larger set is still handled whole.
 BLOCK_GRAMS = 2_000_000
-#: N-grams a task gathers before it looks for repeated ones.
-_GATHERED = 4_000_000
+#: N-grams a task gathers before it deals them out or looks for repeated ones.
+_GATHERED = 1_000_000
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple]:
@@ -68,24 +68,27 @@ def ngram_sets(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFr
 def _scattered(docs: DataFrame, text_col: str, size: int, parts: int) -> DataFrame:
     """All n-grams, dealt out by hash: part, and packed arrays of hashes, set numbers and set sizes."""
 
+    def dealt(gathered: list[tuple]) -> pa.RecordBatch:
+        columns = [np.concatenate(x) for x in zip(*gathered)]
+        part = (columns[0] % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        first = np.flatnonzero(np.diff(part[order], prepend=-1))
+        packed = [pa.array([x.tobytes() for x in np.split(c[order], first[1:])], pa.binary()) for c in columns]
+        return pa.RecordBatch.from_arrays([pa.array(part[order][first]), *packed], ["part", "grams", "sets", "sizes"])
+
     def run(batches):
         for batch in batches:
-            gathered, seen = [], set()
+            gathered, held, seen = [], 0, set()
             for _, counts, numbers, rows, grams in _sets(batch, size):
                 new = np.array([not (x in seen or seen.add(x)) for x in numbers.tolist()], bool)
                 keep = new[rows]
                 gathered.append((grams[keep], numbers[rows][keep], counts[rows][keep].astype(np.int32)))
-            columns = [np.concatenate(x) for x in zip(*gathered)] if gathered else []
-            if not columns or not len(columns[0]):
-                continue
-            part = (columns[0] % np.uint64(parts)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            cuts = np.flatnonzero(np.diff(part[order])) + 1
-            packed = [[x.tobytes() for x in np.split(c[order], cuts)] for c in columns]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part[order][np.concatenate([[0], cuts])]), *(pa.array(x, pa.binary()) for x in packed)],
-                ["part", "grams", "sets", "sizes"],
-            )
+                held += len(gathered[-1][0])
+                if held >= _GATHERED:
+                    yield dealt(gathered)
+                    gathered, held = [], 0
+            if held:
+                yield dealt(gathered)
 
     return docs.select(F.col(text_col).alias("text")).mapInArrow(
         run, "part int, grams binary, sets binary, sizes binary"
