@@ -65,16 +65,26 @@ def ngram_sets(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFr
     )
 
 
-def _scattered(docs: DataFrame, text_col: str, size: int, parts: int) -> DataFrame:
-    """All n-grams, dealt out by hash: part, and packed arrays of hashes, set numbers and set sizes."""
+_PACKET = "part int, keys binary, values binary, sizes binary"
+
+
+def _packets(parts: int, keys: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    """One row for each part that the keys fall into, with packed arrays."""
+    part = (keys % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    first = np.flatnonzero(np.diff(part[order], prepend=-1))
+    columns = (keys.astype(np.uint64), values.astype(np.uint64), sizes.astype(np.int32))
+    packed = [pa.array([x.tobytes() for x in np.split(c[order], first)[1:]], pa.binary()) for c in columns]
+    return pa.RecordBatch.from_arrays([pa.array(part[order][first]), *packed], ["part", "keys", "values", "sizes"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+    for row in zip(*(batch.column(i) for i in (1, 2, 3))):
+        yield [np.frombuffer(x.as_buffer(), kind) for x, kind in zip(row, (np.uint64, np.uint64, np.int32))]
 
-    def dealt(gathered: list[tuple]) -> pa.RecordBatch:
-        columns = [np.concatenate(x) for x in zip(*gathered)]
-        part = (columns[0] % np.uint64(parts)).astype(np.int32)
-        order = np.argsort(part, kind="stable")
-        first = np.flatnonzero(np.diff(part[order], prepend=-1))
-        packed = [pa.array([x.tobytes() for x in np.split(c[order], first[1:])], pa.binary()) for c in columns]
-        return pa.RecordBatch.from_arrays([pa.array(part[order][first]), *packed], ["part", "grams", "sets", "sizes"])
+
+def _scattered(docs: DataFrame, text_col: str, size: int, parts: int) -> DataFrame:
+    """All n-grams, dealt out by hash: packets of hashes, set numbers and set sizes."""
 
     def run(batches):
         for batch in batches:
@@ -85,44 +95,29 @@ def _scattered(docs: DataFrame, text_col: str, size: int, parts: int) -> DataFra
                 gathered.append((grams[keep], numbers[rows][keep], counts[rows][keep].astype(np.int32)))
                 held += len(gathered[-1][0])
                 if held >= _GATHERED:
-                    yield dealt(gathered)
+                    yield _packets(parts, *(np.concatenate(x) for x in zip(*gathered)))
                     gathered, held = [], 0
             if held:
-                yield dealt(gathered)
+                yield _packets(parts, *(np.concatenate(x) for x in zip(*gathered)))
 
-    return docs.select(F.col(text_col).alias("text")).mapInArrow(
-        run, "part int, grams binary, sets binary, sizes binary"
-    )
+    return docs.select(F.col(text_col).alias("text")).mapInArrow(run, _PACKET)
 
 
 def _shared(scattered: DataFrame, parts: int) -> DataFrame:
-    """set_id, n, ranks, grams: the n-grams that several sets hold, rows by set and part.
+    """The n-grams that several sets hold, dealt out by set: packets of set numbers, n-grams and sizes.
 
-    A task streams through its n-grams.  Once an n-gram is known to be frequent, its rows are
-    passed on at once, so a task never holds the rows of an n-gram that very many sets share.
+    The upper bits of an n-gram are now the number of sets that hold it, so n-grams sort in the
+    global order.  A task streams through its n-grams.  Once one is known to be frequent, its rows
+    are passed on at once, so a task never holds the rows of an n-gram that very many sets share.
     """
 
-    def packed(grams, sets, sizes, ranks):
-        order = np.argsort(sets, kind="stable")
-        grams, sets, sizes, ranks = grams[order], sets[order], sizes[order], ranks[order]
-        first = np.concatenate([[0], np.flatnonzero(np.diff(sets)) + 1]) if len(sets) else np.zeros(0, np.int64)
-        offsets = pa.array(np.concatenate([first, [len(sets)]]).astype(np.int32))
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(sets[first]),
-                pa.array(sizes[first]),
-                pa.ListArray.from_arrays(offsets, pa.array((ranks.astype(np.int64) << 48) | grams.astype(np.int64))),
-            ],
-            ["set_id", "n", "ordered"],
-        )
-
     def run(batches):
         held: list[list[np.ndarray]] = [[], [], []]
         frequent = np.zeros(0, np.uint64)
         limit, size = _GATHERED, 0
 
         def settle(last: bool):
-            """Rows to pass on now, and the rows to keep."""
+            """A packet of rows to pass on now, and the rows to keep."""
             nonlocal frequent
             grams, sets, sizes = (np.concatenate(x) for x in held)
             order = np.lexsort((sets, grams))
@@ -134,27 +129,61 @@ def _shared(scattered: DataFrame, parts: int) -> DataFrame:
             counts = np.diff(np.concatenate([first, [len(grams)]]))
             known = np.isin(grams[first], frequent)
             frequent = np.union1d(frequent, grams[first][counts >= FREQUENT])
-            ranks = np.repeat(np.where(known, FREQUENT, np.minimum(counts, FREQUENT)), counts)
+            ranks = np.repeat(np.where(known, FREQUENT, np.minimum(counts, FREQUENT)), counts).astype(np.uint64)
             out = ranks >= (2 if last else FREQUENT)
-            return (grams[out], sets[out], sizes[out], ranks[out]), [[x[~out]] for x in (grams, sets, sizes)]
+            ordered = (ranks[out] << np.uint64(48)) | grams[out]
+            return _packets(parts, sets[out], ordered, sizes[out]), [[x[~out]] for x in (grams, sets, sizes)]
 
         for batch in batches:
-            for row in zip(*(batch.column(i) for i in (1, 2, 3))):
-                for into, value, kind in zip(held, row, (np.uint64, np.int64, np.int32)):
-                    into.append(np.frombuffer(value.as_buffer(), kind).copy())
-                size += len(held[0][-1])
+            for packet in _unpacked(batch):
+                for into, values in zip(held, packet):
+                    into.append(values.copy())
+                size += len(packet[0])
             if size > limit:
                 ready, held = settle(last=False)
                 size = len(held[0][0])
                 limit = max(_GATHERED, 2 * size)
-                if len(ready[0]):
-                    yield packed(*ready)
+                yield ready
         if size:
-            ready, held = settle(last=True)
-            if len(ready[0]):
-                yield packed(*ready)
+            yield settle(last=True)[0]
 
-    return scattered.repartition(parts, "part").mapInArrow(run, "set_id long, n int, ordered array<long>")
+    return scattered.repartition(parts, "part").mapInArrow(run, _PACKET)
+
+
+def _candidate_sets(shared: DataFrame, parts: int, percent: int) -> DataFrame:
+    """set_id, n, ordered, first: the sets that can have a partner.
+
+    ``ordered`` are a set's shared n-grams in the global order.  Every partner holds one of the
+    ``first`` of them; the n-grams that no other set holds come before these.
+    """
+
+    def run(batches):
+        packets = [packet for batch in batches for packet in _unpacked(batch)]
+        if not packets:
+            return
+        sets, grams, sizes = (np.concatenate(x) for x in zip(*packets))
+        order = np.lexsort((grams, sets))
+        sets, grams, sizes = sets[order], grams[order], sizes[order]
+        new = np.ones(len(sets), bool)
+        new[1:] = (sets[1:] != sets[:-1]) | (grams[1:] != grams[:-1])
+        sets, grams, sizes = sets[new], grams[new], sizes[new]
+        start = np.flatnonzero(np.concatenate([[True], sets[1:] != sets[:-1]])[: len(sets)])
+        held = np.diff(np.append(start, len(sets)))
+        n = sizes[start].astype(np.int64)
+        first = held - (n * percent + 99) // 100 + 1
+        for i in np.split(np.flatnonzero(first > 0), np.arange(1000, int((first > 0).sum()), 1000)):
+            lists = [grams[start[k] : start[k] + held[k]].view(np.int64) for k in i]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(sets[start[i]].view(np.int64)),
+                    pa.array(n[i].astype(np.int32)),
+                    pa.array(lists, pa.list_(pa.int64())),
+                    pa.array(first[i].astype(np.int32)),
+                ],
+                ["set_id", "n", "ordered", "first"],
+            )
+
+    return shared.repartition(parts, "part").mapInArrow(run, "set_id long, n int, ordered array<long>, first int")
 
 
 class _Forest:
@@ -331,16 +360,8 @@ def near_duplicate_groups(
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     members = ngram_sets(docs, id_col, text_col, size)
-    pieces = _shared(_scattered(docs, text_col, size, parts), parts)
-    rare = F.col("n") - F.size("ordered")
-    needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    sets = stored(
-        pieces.groupBy("set_id", "n")
-        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("ordered")))).alias("ordered"))
-        .withColumn("first", (needed - rare).cast("int"))
-        .where("first > 0"),
-        "near-sets",
-    )
+    shared = _shared(_scattered(docs, text_col, size, parts), parts)
+    sets = stored(_candidate_sets(shared, parts, percent), "near-sets")
     keys = stored(sets.select("set_id", F.explode(F.slice("ordered", F.lit(1), F.col("first"))).alias("gram")), "near-keys")
     hubs = keys.groupBy("gram").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("far")).where("hub != far")
     families = connected_components(keys.join(hubs.select("gram", "hub"), "gram").select("set_id", "hub"), "set_id", "hub")
