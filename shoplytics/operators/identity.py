@@ -1,10 +1,6 @@
 """Customer identity clusters: connected components of customer ids linked by shared emails.
 
-The graph is bipartite (id - normalised email), so no pairs of ids are ever materialised: each
-round takes the least label over every email's ids (a grouped min), hands it back to the ids,
-and then jumps each label to its own label's label (pointer jumping), which shortens chains
-geometrically.  Each round's labels are checkpointed to the shared checkpoint folder, so the
-lineage stays one round deep and a lost executor recomputes at most one round.
+Each id is linked to the least id that shares its email, so no pairs of ids are listed.
 """
 
 from __future__ import annotations
@@ -12,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.session import ensure_checkpoint_dir
+from shoplytics.operators.components import connected_components
 
 
 def normalized_email(col: str = "email"):
@@ -21,38 +17,17 @@ def normalized_email(col: str = "email"):
     return F.when(e != "", e)
 
 
-def identity_clusters(customers: DataFrame, max_rounds: int = 64) -> DataFrame:
+def identity_clusters(customers: DataFrame) -> DataFrame:
     """customer_id, cluster_id (least id of its component), cluster_size, per distinct non-null id."""
-    ensure_checkpoint_dir(customers.sparkSession)
-    ids = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    edges = (
-        customers.where(F.col("customer_id").isNotNull())
-        .select("customer_id", normalized_email().alias("email"))
-        .where(F.col("email").isNotNull())
+    known = customers.where(F.col("customer_id").isNotNull())
+    emails = known.select("customer_id", normalized_email().alias("email")).where(F.col("email").isNotNull())
+    least = emails.groupBy("email").agg(F.min("customer_id").alias("_least"))
+    linked = connected_components(emails.join(least, "email"), "customer_id", "_least")
+    labels = (
+        known.select("customer_id")
         .distinct()
-        .checkpoint()
+        .join(linked.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+        .select("customer_id", F.coalesce("component", "customer_id").alias("cluster_id"))
     )
-    labels = ids.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        email_label = edges.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("_elabel"))
-        offered = edges.join(email_label, "email").groupBy("customer_id").agg(F.min("_elabel").alias("_offer"))
-        merged = labels.join(offered, "customer_id", "left").select(
-            "customer_id", F.least("label", F.coalesce("_offer", "label")).alias("label")
-        )
-        parent = merged.select(F.col("customer_id").alias("label"), F.col("label").alias("_parent_label"))
-        jumped = merged.join(parent, "label", "left").select(
-            "customer_id", F.least("label", F.coalesce("_parent_label", "label")).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "customer_id")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("customer_id", F.col("label").alias("cluster_id"), "cluster_size")
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")
