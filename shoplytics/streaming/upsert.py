@@ -1,11 +1,9 @@
 """Streaming upsert of order headers into a current-orders table keyed by order_id.
 
-The target is a Parquet table partitioned into hash buckets of order_id.  Each micro-batch
-collapses its own repeats (one deterministic row per id: the greatest whole row), then for the
-buckets it touches reads the held rows, drops those whose id arrives again, adds the arrivals,
-and rewrites just those buckets with dynamic partition overwrite.  The merged rows are
-checkpointed first, so the rewrite never reads the files it replaces.  Replaying a batch yields
-the same rows again, so it changes nothing.
+Each micro-batch collapses its own repeats (one deterministic row per id: the greatest whole row)
+and is appended once, marked with its number.  Nothing that is held is read or rewritten, so a
+batch costs what it holds, and a stop at any point loses no row.  Reading the table takes each
+id's row from its latest batch; a batch written twice after a stop gives the same rows.
 """
 
 from __future__ import annotations
@@ -15,47 +13,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplytics.schemas import ORDERS
-from shoplytics.session import ensure_checkpoint_dir
 from shoplytics.streaming.incremental import stream_source
 
-BUCKET = "_bucket"
-TARGET_SCHEMA = T.StructType(ORDERS.fields + [T.StructField(BUCKET, T.IntegerType())])
+BATCH = "_batch"
+TARGET_SCHEMA = T.StructType(ORDERS.fields + [T.StructField(BATCH, T.LongType())])
 
 
 class OrderUpsert:
-    def __init__(self, spark: SparkSession, state_dir: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state = state_dir.rstrip("/")
         self.target = f"{self.state}/current_orders"
         self.checkpoint = f"{self.state}/checkpoint"
-        self.buckets = buckets
-        ensure_checkpoint_dir(spark)
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64("order_id"), F.lit(self.buckets)).cast("int")
-
-    def _held(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(TARGET_SCHEMA).parquet(self.target)
-        except Exception:
-            return self.spark.createDataFrame([], TARGET_SCHEMA)
+        spark.createDataFrame([], TARGET_SCHEMA).write.mode("append").parquet(self.target)  # readable before any batch
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        cols = ORDERS.fieldNames()
         latest = (
             batch.where(F.col("order_id").isNotNull())
             .groupBy("order_id")
-            .agg(F.max(F.struct(*cols)).alias("_row"))
-            .select("_row.*")
-            .withColumn(BUCKET, self._bucket())
-        )
-        touched = latest.select(BUCKET).distinct()
-        held = self._held().join(F.broadcast(touched), BUCKET, "left_semi")
-        kept = held.join(latest.select("order_id"), "order_id", "left_anti")
-        merged = kept.select(*cols, BUCKET).unionByName(latest.select(*cols, BUCKET)).checkpoint()
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(
-            self.target
+            .agg(F.max(F.struct(*ORDERS.fieldNames())).alias("_row"))
+            .select("_row.*", F.lit(batch_id).cast("long").alias(BATCH))
         )
+        latest.write.mode("append").parquet(self.target)
 
     def run(self, orders_path: str, files_per_batch: int | None = None) -> None:
         reader = self.spark.readStream.schema(ORDERS)
@@ -71,4 +50,8 @@ class OrderUpsert:
         query.awaitTermination()
 
     def result(self) -> DataFrame:
-        return self._held().select(*ORDERS.fieldNames())
+        columns = ORDERS.fieldNames()
+        held = self.spark.read.schema(TARGET_SCHEMA).parquet(self.target)
+        return held.groupBy("order_id").agg(F.max(F.struct(BATCH, *columns)).alias("_row")).select(
+            *(F.col(f"_row.{c}").alias(c) for c in columns)
+        )
