@@ -371,7 +371,8 @@ def frequently_bought_together(selected_items: DataFrame) -> DataFrame:
     Each order is reduced to its sorted set of distinct names (a hot order collapses map-side to
     at most one entry per name), identical baskets are counted once, and only then are a
     basket's pairs (name_a < name_b) emitted, weighted by how many orders hold that basket.
-    Pairs are therefore generated per distinct basket, not per order, and no self-join is needed.
+    A basket is named by its digest and joined with itself, so Spark can spread the pairs of one
+    large basket over many tasks.
     """
     baskets = (
         selected_items.where(F.col("order_id").isNotNull() & F.col("product_name").isNotNull())
@@ -381,19 +382,13 @@ def frequently_bought_together(selected_items: DataFrame) -> DataFrame:
         .groupBy("basket")
         .agg(F.count(F.lit(1)).alias("_orders"))
     )
-    n = F.size("basket")
-    pairs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), n - 1),
-            lambda i: F.transform(
-                F.slice("basket", i + 1, n - i),
-                lambda b: F.struct(F.element_at("basket", i).alias("name_a"), b.alias("name_b")),
-            ),
-        )
-    )
-    exploded = baskets.select(F.explode(pairs).alias("p"), "_orders")
-    return exploded.groupBy(F.col("p.name_a").alias("name_a"), F.col("p.name_b").alias("name_b")).agg(
-        F.sum("_orders").cast("long").alias("orders")
+    names = baskets.select(F.sha2(F.to_json("basket"), 256).alias("_id"), "_orders", F.explode("basket").alias("name_a"))
+    others = names.select("_id", F.col("name_a").alias("name_b"))
+    return (
+        names.join(others, "_id")
+        .where("name_a < name_b")
+        .groupBy("name_a", "name_b")
+        .agg(F.sum("_orders").cast("long").alias("orders"))
     )
 
 
