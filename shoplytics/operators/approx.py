@@ -5,10 +5,8 @@
 * Quantiles use the Greenwald-Khanna sketch behind ``percentile_approx``.
 * Heavy hitters are counted with a grouped count (partial counts per partition), which is exact
   and as cheap as a sketch when the threshold is a share of all lines.
-* The stratified sample ranks each month's ids by a seeded hash instead of sorting the month:
-  a first pass keeps only ids whose hash falls below a per-month threshold sized to hold the
-  k smallest with overwhelming probability, and any month that comes up short is redone in
-  full, so the result is always exact while the ranking window sees about k rows per month.
+* The stratified sample takes the k ids of each month with the least seeded hash.  Spark keeps
+  only the first k of every partition before it shuffles them.
 """
 
 from __future__ import annotations
@@ -64,33 +62,13 @@ def _uniform(seed: int, col: str):
     return bits.cast("double") / F.lit(float(1 << 53))
 
 
-def stratified_order_sample(orders: DataFrame, k: int = 100, seed: int = 42, margin: float | None = None) -> DataFrame:
-    """min(k, m) distinct order ids per month, uniformly at random and reproducible for a seed.
-
-    ``margin`` is the expected number of candidates kept per month by the first pass (default
-    k + 8 sqrt(k) + 16); it changes only the work done, never the result.
-    """
+def stratified_order_sample(orders: DataFrame, k: int = 100, seed: int = 42) -> DataFrame:
+    """min(k, m) distinct order ids per month, uniformly at random and reproducible for a seed."""
     ids = (
         orders.where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull())
         .select(year_month("order_date").alias("year_month"), "order_id")
         .distinct()
         .withColumn("_u", _uniform(seed, "order_id"))
     )
-    # One row per month: the number of months is bounded by the order-date span.
-    sizes = ids.groupBy("year_month").agg(F.count(F.lit(1)).alias("_m"))
-    margin = float(margin) if margin is not None else k + 8.0 * k**0.5 + 16.0
-    cutoff = sizes.select(
-        "year_month", "_m", F.least(F.lit(1.0), F.lit(margin) / F.col("_m")).alias("_cut")
-    )
-    candidates = ids.join(F.broadcast(cutoff), "year_month").where(F.col("_u") < F.col("_cut"))
-    got = candidates.groupBy("year_month").agg(F.count(F.lit(1)).alias("_got"))
-    short = (
-        cutoff.join(got, "year_month", "left")
-        .where(F.coalesce("_got", F.lit(0)) < F.least(F.lit(k), F.col("_m")))
-        .select("year_month")
-    )
     rank = F.row_number().over(Window.partitionBy("year_month").orderBy("_u", "order_id"))
-    fast = candidates.join(F.broadcast(short), "year_month", "left_anti").withColumn("_r", rank)
-    full = ids.join(F.broadcast(short), "year_month", "left_semi").withColumn("_r", rank)
-    picked = fast.select("year_month", "order_id", "_r").unionByName(full.select("year_month", "order_id", "_r"))
-    return picked.where(F.col("_r") <= k).select("year_month", "order_id")
+    return ids.withColumn("_r", rank).where(F.col("_r") <= k).select("year_month", "order_id")

@@ -21,10 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.columns import year_month
+from shoplytics.session import ensure_checkpoint_dir
 
 RFM_COLUMNS = ["recency_days", "frequency", "monetary"]
 
 
+def _kept(features: DataFrame) -> DataFrame:
+    """The features, computed once; fitting reads them in every iteration."""
+    ensure_checkpoint_dir(features.sparkSession)
+    return features.checkpoint()
+
+
 def rfm_features(selected_orders: DataFrame) -> DataFrame:
     """Per customer_key: days since its last order (as of the last selected order date), distinct
     orders, and summed revenue as a double."""
@@ -44,6 +51,7 @@ def rfm_features(selected_orders: DataFrame) -> DataFrame:
 
 def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
     """customer_key, the RFM values and segment (0..k-1), from k-means on standardised RFM."""
+    features = _kept(features)
     assembler = VectorAssembler(inputCols=RFM_COLUMNS, outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="segment")
@@ -67,12 +75,12 @@ def _order_features(served_orders: DataFrame) -> DataFrame:
     )
 
 
-def return_propensity(served_orders: DataFrame, reg_param: float = 0.01) -> tuple[DataFrame, float]:
+def return_propensity(served_orders: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> tuple[DataFrame, float]:
     """Score every served order with P(returned); returns (scores, held-out area under ROC).
 
     Trained on delivered-or-returned orders outside the hash-chosen hold-out fifth.
     """
-    data = _order_features(served_orders)
+    data = _kept(_order_features(served_orders))
     labelled = data.where(F.col("status").isin("Delivered", "Returned"))
     stages = [
         StringIndexer(inputCol="payment", outputCol="_pay_ix", handleInvalid="keep"),
@@ -83,7 +91,7 @@ def return_propensity(served_orders: DataFrame, reg_param: float = 0.01) -> tupl
             outputCol="_raw",
         ),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=False, withStd=True),
-        LogisticRegression(featuresCol="_features", labelCol="label", regParam=reg_param, maxIter=50),
+        LogisticRegression(featuresCol="_features", labelCol="label", regParam=reg_param, maxIter=max_iter),
     ]
     model = Pipeline(stages=stages).fit(labelled.where(~F.col("_holdout")))
     held_out = model.transform(labelled.where(F.col("_holdout")))
