@@ -4,7 +4,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_matches_sql
+from comparison import assert_matches_sql
 
 from shoplytics.operators import analytics_sql as asql
 from shoplytics.operators import quality_sql as qsql

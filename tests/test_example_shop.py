@@ -16,7 +16,10 @@ from shoplytics.operators import quality as q
 from shoplytics.operators.load import QualityGateError, gated_load, open_or_build
 from shoplytics.operators.warehouse import Star
 from shoplytics.plans.dashboard import Dashboard
+from shoplytics.plans.load import gated_warehouse_load
 from shoplytics.sources import warehouse_store as store
+from shoplytics.sources.raw import read_raw
+from shoplytics.streaming.upsert import OrderUpsert
 
 
 @pytest.fixture(scope="module")
@@ -172,3 +175,28 @@ def test_unfinished_build_is_rebuilt(spark):
     assert not store.is_complete(spark, root)
     warehouse = open_or_build(shop(spark), root)
     assert store.is_complete(spark, root) and warehouse.dim_dates.count() == 75
+
+
+def test_empty_tables_pass_their_own_checks(spark):
+    empty = shop(spark, customers=[], products=[], orders=[], items=[])
+    assert empty.customers.isEmpty()
+    report = q.quality_report(empty).collect()
+    assert len(report) == 17 and all(r.passed and r.violations == 0 for r in report)
+
+
+def test_failed_gate_fails_the_registered_load(spark, odd_dir, tmp_path):
+    with pytest.raises(QualityGateError, match="data-quality checks failed"):
+        gated_warehouse_load(spark, odd_dir, str(tmp_path / "warehouse"))
+    assert not (tmp_path / "warehouse").exists()
+
+
+def test_upsert_survives_a_batch_that_is_written_twice(spark, odd_dir, tmp_path):
+    table = OrderUpsert(spark, str(tmp_path))
+    orders = read_raw(spark, odd_dir).orders
+    assert table.result().isEmpty()
+    table.handle(orders, 0)
+    table.handle(orders.where("status = 'Returned'"), 1)
+    once = {r.order_id: r for r in table.result().collect()}
+    table.handle(orders.where("status = 'Returned'"), 1)
+    assert {r.order_id: r for r in table.result().collect()} == once
+    assert len(once) == orders.where("order_id is not null").select("order_id").distinct().count()

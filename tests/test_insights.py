@@ -6,15 +6,17 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import random
 import tempfile
 from collections import defaultdict
 from decimal import Decimal as D
 
 import numpy as np
 import pytest
-from conftest import run_duckdb
+from comparison import run_duckdb
 
 from shoplytics.operators import approx, identity, models
+from shoplytics.operators.analytics import frequently_bought_together
 from shoplytics.operators.roundtrip import csv_roundtrip
 from shoplytics.operators.warehouse_sql import MONTHLY_KPIS_SQL
 from shoplytics.plans import insights
@@ -57,14 +59,14 @@ def test_heavy_hitters(spark, odd_dir):
     assert all(abs(got[p] - counts[p]) <= 0.001 * n for p in got)
 
 
-@pytest.mark.parametrize("k,margin", [(100, None), (5, None), (7, 1.0)])
-def test_stratified_sample(spark, odd_dir, k, margin):
+@pytest.mark.parametrize("k", [100, 7, 5])
+def test_stratified_sample(spark, odd_dir, k):
     orders = read_raw(spark, odd_dir).orders
     months = defaultdict(set)
     for r in orders.collect():
         if r.order_id is not None and r.order_date is not None:
             months[r.order_date.strftime("%Y-%m")].add(r.order_id)
-    sample = approx.stratified_order_sample(orders, k=k, seed=11, margin=margin)
+    sample = approx.stratified_order_sample(orders, k=k, seed=11)
     got = defaultdict(list)
     for r in sample.collect():
         got[r.year_month].append(r.order_id)
@@ -232,3 +234,18 @@ def test_first_order_lag_median_matches_brute_force(spark):
         assert got[cohort].buyers == len(values)
         assert got[cohort].median_days == pytest.approx(float(np.median(values)))
         assert got[cohort].mean_days == pytest.approx(float(np.mean(values)))
+
+
+def test_identity_clusters_follow_long_chains(spark):
+    order = list(range(600))
+    random.Random(3).shuffle(order)
+    links = [(f"C{a:04d}", f"chain-{i}@example.com") for i, (a, b) in enumerate(zip(order, order[1:])) for a in (a, b)]
+    rows = spark.createDataFrame(links, "customer_id string, email string")
+    found = identity.identity_clusters(rows).collect()
+    assert len(found) == 600 and {(r.cluster_id, r.cluster_size) for r in found} == {("C0000", 600)}
+
+
+def test_pairs_of_a_very_large_basket(spark):
+    lines = spark.range(1500).selectExpr("'O1' AS order_id", "concat('item ', id) AS product_name")
+    pairs = frequently_bought_together(lines)
+    assert pairs.count() == 1500 * 1499 // 2 and pairs.where("orders != 1 or name_a >= name_b").isEmpty()

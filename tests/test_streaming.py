@@ -8,7 +8,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import assert_same_rows, run_duckdb
+from comparison import assert_same_rows, run_duckdb
 
 from shoplytics.operators import analytics_sql, quality_sql, warehouse_sql
 from shoplytics.plans import streaming

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_matches_sql
+from comparison import assert_matches_sql
 
 from shoplytics.operators import warehouse_sql as sql
 from shoplytics.plans import warehouse as jobs
