@@ -7,7 +7,7 @@ replay overwrites itself):
 * ``key_counts``  - per key column (the three primary keys and the three foreign keys) the
   batch's rows per key value, NULL included.
 
-The seventeen-row report is then derived from all batches: row rules are sums; uniqueness is
+The seventeen-row report is derived from all batches when it is read: row rules are sums; uniqueness is
 rows minus distinct values of the summed key counts; a foreign-key violation counts child rows
 whose key value matches no parent key that has arrived so far (null-safe), so a child that
 arrives before its parent stops counting once the parent is in.
@@ -65,7 +65,6 @@ class StreamingQualityCounts:
         self.state = state_dir.rstrip("/")
         self.rule_counts = f"{self.state}/rule_counts"
         self.key_counts = f"{self.state}/key_counts"
-        self.report_path = f"{self.state}/report"
         self.checkpoint = f"{self.state}/checkpoint"
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -94,7 +93,6 @@ class StreamingQualityCounts:
             frame.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy(BATCH).parquet(path)
-        self.report().write.mode("overwrite").parquet(self.report_path)
 
     def report(self) -> DataFrame:
         """table, check, passed, violations over every batch stored so far, in report order."""
@@ -140,6 +138,9 @@ class StreamingQualityCounts:
         )
 
     def run(self, paths: dict[str, str], files_per_batch: int | None = None) -> None:
+        """Count everything available now (resuming from the checkpoint), then stop."""
+        for schema, path in ((RULE_COUNTS, self.rule_counts), (KEY_COUNTS, self.key_counts)):
+            self.spark.createDataFrame([], schema).write.mode("append").partitionBy(BATCH).parquet(path)
         query = (
             raw_arrivals(self.spark, paths, files_per_batch)
             .writeStream.foreachBatch(self.handle)
@@ -148,6 +149,3 @@ class StreamingQualityCounts:
             .start()
         )
         query.awaitTermination()
-
-    def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.report_path)

@@ -11,8 +11,10 @@ import pytest
 from comparison import assert_same_rows, run_duckdb
 
 from shoplytics.operators import analytics_sql, quality_sql, warehouse_sql
+from shoplytics.operators.warehouse import FACT_ORDER_COLUMNS
 from shoplytics.plans import streaming
 from shoplytics.sources.raw import read_raw
+from shoplytics.streaming.incremental import IncrementalOrders, fact_orders_job, order_arrivals
 
 CHUNKS = 6
 
@@ -75,3 +77,12 @@ def test_order_upsert_keeps_one_input_row_per_id(spark, small_dir):
     assert sorted(r[0] for r in result) == sorted(by_id)
     for row in result:
         assert row in by_id[row[0]]
+
+
+def test_lines_without_headers_give_an_empty_result(spark, small_dir, tmp_path):
+    raw = read_raw(spark, small_dir)
+    job = IncrementalOrders(spark, fact_orders_job(raw.customers, raw.products), str(tmp_path / "state"))
+    raw.orders.limit(0).write.parquet(str(tmp_path / "orders"))
+    raw.items.write.parquet(str(tmp_path / "items"))
+    job.run(order_arrivals(spark, str(tmp_path / "orders"), str(tmp_path / "items")))
+    assert job.result().isEmpty() and job.result().columns == FACT_ORDER_COLUMNS
