@@ -193,12 +193,17 @@ def daily_revenue(served_orders: DataFrame, calendar: DataFrame, statuses=DEFAUL
 
 def status_mix_by_month(served_orders: DataFrame) -> DataFrame:
     """Distinct orders and revenue per (year_month, status as stored), with the month's order share."""
-    grouped = served_orders.groupBy("year_month", "status").agg(
-        F.count_distinct("order_id").alias("orders"), F.sum("revenue").cast(REVENUE).alias("revenue")
+    by_status_and_month = [["year_month", "status"], ["year_month"]]
+    grouped = served_orders.groupingSets(by_status_and_month, "year_month", "status").agg(
+        F.grouping("status").alias("_whole_month"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("revenue").cast(REVENUE).alias("revenue"),
     )
-    month_orders = served_orders.groupBy("year_month").agg(F.count_distinct("order_id").alias("_month_orders"))
-    return grouped.join(month_orders, "year_month").select(
-        "year_month", "status", "orders", "revenue", ratio("orders", "_month_orders").alias("share")
+    month_orders = F.max(F.when(F.col("_whole_month") == 1, F.col("orders"))).over(Window.partitionBy("year_month"))
+    return (
+        grouped.withColumn("_month_orders", month_orders)
+        .where("_whole_month = 0")
+        .select("year_month", "status", "orders", "revenue", ratio("orders", "_month_orders").alias("share"))
     )
 
 
@@ -350,18 +355,19 @@ def null_group_keys(selected_orders: DataFrame, served_items: DataFrame) -> Data
     lines = served_items.join(selected_line_orders(selected_orders), "order_id", "left_semi")
     zero = F.lit(0).cast(REVENUE)
 
-    def tally(df: DataFrame, field: str, measure: str) -> DataFrame:
-        return df.where(F.col(field).isNull()).agg(
-            F.lit(field).alias("field"),
-            F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum(measure).cast(REVENUE), zero).alias("revenue"),
-        )
+    def tally(df: DataFrame, fields: list[str], measure: str) -> DataFrame:
+        rows = [
+            F.struct(
+                F.lit(field).alias("field"),
+                F.count_if(F.col(field).isNull()).alias("rows"),
+                F.coalesce(F.sum(F.when(F.col(field).isNull(), F.col(measure))).cast(REVENUE), zero).alias("revenue"),
+            )
+            for field in fields
+        ]
+        return df.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
 
-    return (
-        tally(lines, "category", "line_revenue")
-        .unionByName(tally(lines, "product_name", "line_revenue"))
-        .unionByName(tally(selected_orders, "payment_method", "revenue"))
-        .unionByName(tally(selected_orders, "signup_date", "revenue"))
+    return tally(lines, ["category", "product_name"], "line_revenue").unionByName(
+        tally(selected_orders, ["payment_method", "signup_date"], "revenue")
     )
 
 
@@ -445,9 +451,9 @@ def payment_method_return_rate(served_orders: DataFrame) -> DataFrame:
 
 
 def snapshot_rows(panels: dict[str, DataFrame]) -> DataFrame:
-    """All panels of one refresh as one frame: panel name and each result row as JSON text."""
+    """All panels of one refresh as one frame: panel name and each result row as JSON text, nulls included."""
     out = None
     for name, df in panels.items():
-        part = df.select(F.lit(name).alias("panel"), F.to_json(F.struct(*df.columns)).alias("row"))
+        part = df.select(F.lit(name).alias("panel"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
         out = part if out is None else out.unionByName(part)
     return out

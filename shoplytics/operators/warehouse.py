@@ -99,6 +99,8 @@ def costed_lines(items: DataFrame, products: DataFrame) -> DataFrame:
         "product_id",
         "category",
         "quantity",
+        "unit_price",
+        "discount",
         line_revenue().alias("line_revenue"),
         line_cost().alias("line_cost"),
     )
@@ -324,6 +326,14 @@ class Star:
         lines = priced_lines(self.raw.items, self.raw.products)
         return order_fact_without_key(self.raw.orders, self.raw.customers, lines)
 
+    @cached_property
+    def order_fact_counting(self) -> DataFrame:
+        """The order fact for counting customers: customer_key is any number unique to the customer
+        row, so counts of distinct keys are those of the dimension, without sorting and storing it."""
+        customers = self.raw.customers.withColumn("customer_key", F.monotonically_increasing_id())
+        lines = priced_lines(self.raw.items, self.raw.products)
+        return order_fact_with_customer(self.raw.orders, customers, lines)
+
     @cached_property
     def orders_enriched_unkeyed(self) -> DataFrame:
         """The serving order frame without customer_key, for panels that never use the key."""
@@ -338,7 +348,7 @@ class Star:
         return served_order_headers(self.raw.orders, self.raw.customers)
 
     def monthly_kpis(self) -> DataFrame:
-        return monthly_kpis(self.fact_orders)
+        return monthly_kpis(self.order_fact_counting)
 
     def warehouse(self) -> Warehouse:
         return Warehouse(
@@ -348,3 +358,18 @@ class Star:
             fact_order_items=self.fact_order_items,
             fact_orders=self.fact_orders,
         )
+
+
+class ServedStar:
+    """A written warehouse with the frames that dashboards read, under the names of :class:`Star`."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.dim_customers = warehouse.dim_customers
+        self.dim_products = warehouse.dim_products
+        self.dim_dates = warehouse.dim_dates
+        self.fact_order_items = warehouse.fact_order_items
+        self.orders_enriched = orders_enriched(warehouse)
+        self.orders_enriched_unkeyed = self.served_order_headers = self.orders_enriched
+        self.items_enriched = items_enriched(warehouse)
+        catalog = warehouse.dim_products.select("product_key", "product_id", "category")
+        self.costed_lines = warehouse.fact_order_items.join(catalog, "product_key")

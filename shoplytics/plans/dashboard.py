@@ -1,9 +1,8 @@
 """Dashboard jobs: each takes a SparkSession and the folder holding the raw Parquet extracts,
 plus optional filter parameters, and returns one lazy DataFrame.
 
-The serving frames are built once per call from the raw extracts (the same plan the written
-warehouse would be read with); a caller serving many panels should build one
-:class:`Dashboard` and reuse it, as the snapshot job does.
+These jobs build the serving frames from the raw extracts at each call.  To serve many panels,
+write the warehouse once and take them from :func:`warehouse_dashboard`.
 """
 
 from __future__ import annotations
@@ -16,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplytics.operators import analytics as an
 from shoplytics.operators import cohorts as co
 from shoplytics.operators.analytics import DEFAULT_STATUSES, SalesFilter
-from shoplytics.operators.warehouse import Star
+from shoplytics.operators.load import open_or_build
+from shoplytics.operators.warehouse import ServedStar, Star
+from shoplytics.session import ensure_checkpoint_dir
 from shoplytics.sources.raw import read_raw
 
 
 class Dashboard:
     """Every panel of the dashboard for one filter choice over one star schema."""
 
-    def __init__(self, star: Star, flt: SalesFilter = an.DEFAULT_FILTER):
+    def __init__(self, star: Star | ServedStar, flt: SalesFilter = an.DEFAULT_FILTER):
         self.star = star
         self.filter = flt
 
@@ -59,6 +60,12 @@ class Dashboard:
     def retention(self) -> DataFrame:
         return co.cohort_retention(co.cohort_matrix(self.activity))
 
+    def keep_selection(self) -> None:
+        """Compute the selected orders and lines once, for all panels read from now on."""
+        ensure_checkpoint_dir(self.orders.sparkSession)
+        self.orders = self.orders.checkpoint()
+        self.items = self.items.checkpoint()
+
     def panels(self, top_k: int = 10, cohorts: int = 12) -> dict[str, DataFrame]:
         """The six panels the dashboard renders for this filter choice."""
         return {
@@ -92,6 +99,21 @@ def dashboard(
     return Dashboard(Star(read_raw(spark, tables_dir)), _filter(start, end, statuses, categories))
 
 
+def warehouse_dashboard(
+    spark: SparkSession,
+    tables_dir: str,
+    warehouse_dir: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    statuses=DEFAULT_STATUSES,
+    categories=None,
+) -> Dashboard:
+    """The dashboard over the warehouse in ``warehouse_dir``, which is built first if it is missing
+    or unfinished.  Its panels are those over the raw extracts the warehouse was built from."""
+    warehouse = open_or_build(read_raw(spark, tables_dir), warehouse_dir)
+    return Dashboard(ServedStar(warehouse), _filter(start, end, statuses, categories))
+
+
 def filter_orders(spark, tables_dir, **params) -> DataFrame:
     return dashboard(spark, tables_dir, **params).orders
 
@@ -190,7 +212,7 @@ def price_deviation_lines(spark, tables_dir, threshold: float = 0.10) -> DataFra
 
 def discount_impact(spark, tables_dir) -> DataFrame:
     star = Star(read_raw(spark, tables_dir))
-    return an.discount_impact(star.fact_order_items, star.fact_orders)
+    return an.discount_impact(star.costed_lines, star.order_fact_unkeyed)
 
 
 def null_group_keys(spark, tables_dir) -> DataFrame:
@@ -236,8 +258,10 @@ def signup_cohort_sizes(spark, tables_dir, **params) -> DataFrame:
 
 
 def dashboard_snapshot(spark, tables_dir, **params) -> DataFrame:
-    """Every panel for one filter choice, as one long frame: panel, row number, and the row as JSON."""
-    return an.snapshot_rows(dashboard(spark, tables_dir, **params).panels())
+    """Every panel for one filter choice, as one long frame: panel, and the row as JSON."""
+    board = dashboard(spark, tables_dir, **params)
+    board.keep_selection()
+    return an.snapshot_rows(board.panels())
 
 
 def state_monthly_kpis(spark, tables_dir) -> DataFrame:

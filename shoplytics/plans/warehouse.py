@@ -51,7 +51,7 @@ def items_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = star(spark, tables_dir)
-    return wh.order_date_bounds(s.raw.orders, s.orders_enriched)
+    return wh.order_date_bounds(s.raw.orders, s.orders_enriched_unkeyed)
 
 
 def distinct_categories(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from shoplytics.operators import analytics as an
 from shoplytics.operators import cohorts as co
 from shoplytics.operators import quality as q
 from shoplytics.operators.load import QualityGateError, gated_load, open_or_build
-from shoplytics.operators.warehouse import Star
+from shoplytics.operators.warehouse import ServedStar, Star
 from shoplytics.plans.dashboard import Dashboard
 from shoplytics.plans.load import gated_warehouse_load
 from shoplytics.sources import warehouse_store as store
@@ -200,3 +200,26 @@ def test_upsert_survives_a_batch_that_is_written_twice(spark, odd_dir, tmp_path)
     table.handle(orders.where("status = 'Returned'"), 1)
     assert {r.order_id: r for r in table.result().collect()} == once
     assert len(once) == orders.where("order_id is not null").select("order_id").distinct().count()
+
+
+def test_panels_of_a_written_warehouse(spark, board, tmp_path):
+    gated_load(shop(spark), str(tmp_path))
+    served = Dashboard(ServedStar(store.read_warehouse(spark, str(tmp_path))))
+    served.keep_selection()
+    expected = board.panels()
+    for name, panel in served.panels().items():
+        assert rows(panel) == rows(expected[name]), name
+    assert rows(an.product_profitability(served.star.costed_lines, served.headers).orderBy("product_id")) == rows(
+        an.product_profitability(board.star.costed_lines, board.headers).orderBy("product_id")
+    )
+
+
+def test_snapshot_keeps_null_fields(board):
+    found = an.snapshot_rows({"retention": board.retention}).collect()
+    assert len(found) == board.retention.count() and any('"retention_pct":null' in r.row for r in found)
+
+
+def test_accepted_and_quarantined_rows_make_up_each_table(spark, odd_dir):
+    raw = read_raw(spark, odd_dir)
+    for name, (accepted, quarantined) in q.split_invalid_rows(raw).items():
+        assert accepted.count() + quarantined.count() == raw.by_name()[name].count(), name
