@@ -4,7 +4,7 @@
   with k-means (k-means|| initialisation; each iteration is one distributed pass).
 * Return propensity: logistic regression on basket, payment method, customer state and timing
   features, trained on a hash-chosen four fifths of the delivered-or-returned orders and scored
-  on every served order; the held-out fifth measures it.
+  on every order; the held-out fifth measures it.
 * Revenue forecast: a least-squares linear trend over the monthly revenue series, fitted from
   five distributed sums (n, sum x, sum y, sum xy, sum xx), extended past the last month.
 """
@@ -59,28 +59,29 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_iter: in
     return model.transform(features).select("customer_key", *RFM_COLUMNS, F.col("segment").cast("int"))
 
 
-def _order_features(served_orders: DataFrame) -> DataFrame:
-    return served_orders.select(
+def _order_features(orders: DataFrame) -> DataFrame:
+    return orders.select(
         "order_id",
         "status",
         F.coalesce(F.col("item_count").cast("double"), F.lit(0.0)).alias("item_count_f"),
         F.log1p(F.greatest(F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("log_revenue"),
         F.coalesce("payment_method", F.lit("(none)")).alias("payment"),
         F.coalesce("state", F.lit("(none)")).alias("state_key"),
-        F.month("order_date").cast("double").alias("month_of_year"),
-        F.weekday("order_date").cast("double").alias("weekday"),
+        F.coalesce(F.month("order_date").cast("double"), F.lit(0.0)).alias("month_of_year"),
+        F.coalesce(F.weekday("order_date").cast("double"), F.lit(0.0)).alias("weekday"),
         F.coalesce(F.datediff("order_date", "signup_date").cast("double"), F.lit(0.0)).alias("tenure_days"),
         (F.col("status") == F.lit("Returned")).cast("double").alias("label"),
         (F.abs(F.xxhash64("order_id")) % 5 == 0).alias("_holdout"),
     )
 
 
-def return_propensity(served_orders: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> tuple[DataFrame, float]:
-    """Score every served order with P(returned); returns (scores, held-out area under ROC).
+def return_propensity(orders: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> tuple[DataFrame, float]:
+    """Score every given order with P(returned); returns (scores, held-out area under ROC).
 
-    Trained on delivered-or-returned orders outside the hash-chosen hold-out fifth.
+    Trained on delivered-or-returned orders outside the hash-chosen hold-out fifth.  Measures and
+    dates that are NULL count as 0.
     """
-    data = _kept(_order_features(served_orders))
+    data = _kept(_order_features(orders))
     labelled = data.where(F.col("status").isin("Delivered", "Returned"))
     stages = [
         StringIndexer(inputCol="payment", outputCol="_pay_ix", handleInvalid="keep"),

@@ -136,14 +136,14 @@ def order_fact_without_key(orders: DataFrame, customers: DataFrame, line_fact: D
     return _order_rows(orders, customers, line_fact, [])
 
 
-def _order_rows(orders: DataFrame, customers: DataFrame, line_fact: DataFrame, key: list[str]) -> DataFrame:
-    versions = (
-        orders.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull())
-        .groupBy("order_id", "customer_id", "order_date", "status", "payment_method")
-        .agg(F.count(F.lit(1)).alias("copies"))
+def _order_rows(
+    orders: DataFrame, customers: DataFrame, line_fact: DataFrame, key: list[str], how: str = "inner"
+) -> DataFrame:
+    versions = orders.groupBy("order_id", "customer_id", "order_date", "status", "payment_method").agg(
+        F.count(F.lit(1)).alias("copies")
     )
     matched = customers.select("customer_id", *key, "signup_date", "state")
-    joined = versions.join(_order_lines_summary(line_fact), "order_id").join(matched, "customer_id")
+    joined = versions.join(_order_lines_summary(line_fact), "order_id", how).join(matched, "customer_id", how)
     copies = F.col("copies")
     return joined.select(
         "order_id",
@@ -326,6 +326,14 @@ class Star:
         lines = priced_lines(self.raw.items, self.raw.products)
         return order_fact_without_key(self.raw.orders, self.raw.customers, lines)
 
+    @cached_property
+    def all_orders(self) -> DataFrame:
+        """Every order version with what is known of it: measures and customer columns are NULL
+        where it has no lines or no known customer."""
+        lines = priced_lines(self.raw.items, self.raw.products)
+        found = _order_rows(self.raw.orders, self.raw.customers, lines, [], how="left")
+        return found.withColumnRenamed("date_key", "order_date")
+
     @cached_property
     def order_fact_counting(self) -> DataFrame:
         """The order fact for counting customers: customer_key is any number unique to the customer

@@ -163,6 +163,13 @@ def test_return_model_learns_a_signal(spark):
     assert all(0.0 <= p <= 1.0 for p in probs)
 
 
+def test_every_order_gets_a_return_score(spark, odd_dir):
+    scores = insights.return_propensity_model(spark, odd_dir)
+    ids = read_raw(spark, odd_dir).orders.select("order_id").distinct()
+    assert ids.exceptAll(scores.select("order_id").distinct()).isEmpty()
+    assert scores.where("return_probability is null").isEmpty()
+
+
 def test_forecast_matches_least_squares(spark):
     months = ["2024-01", "2024-02", "2024-04", "2024-05", "2024-07"]
     revenue = [10.0, 14.0, 19.0, 26.0, 31.0]
