@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.columns import REVENUE, calendar_months_between, ratio, round_half_even
+from shoplytics.session import ensure_checkpoint_dir
 
 
 def cohort_assignments(selected_orders: DataFrame) -> DataFrame:
@@ -57,8 +58,12 @@ def latest_cohort_retention(retention: DataFrame, n: int = 12) -> DataFrame:
 
 
 def cohort_retention_wide(retention: DataFrame) -> DataFrame:
-    """Heatmap form: one row per cohort, one column per period (named by its value), oldest first."""
-    return retention.groupBy("cohort").pivot("periods_since").agg(F.first("retention_pct")).orderBy("cohort")
+    """Heatmap form: one row per cohort, one column per period (named by its value), oldest first.
+
+    The small grid is stored first, because ``pivot`` reads it once for its columns and once for its cells.
+    """
+    ensure_checkpoint_dir(retention.sparkSession)
+    return retention.checkpoint().groupBy("cohort").pivot("periods_since").agg(F.first("retention_pct")).orderBy("cohort")
 
 
 def repeat_purchase_rate(assigned: DataFrame) -> DataFrame:

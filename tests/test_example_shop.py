@@ -76,6 +76,12 @@ def test_cohorts(board):
     assert [got[(sept, p)] for p in (-1, 0, 1)] == [(1, None), (0, None), (0, None)]
 
 
+def test_heatmap_has_a_column_per_period(board):
+    heatmap = co.cohort_retention_wide(board.retention)
+    assert heatmap.columns == ["cohort", "-1", "0", "1"]
+    assert rows(heatmap) == [(dt.date(2024, 7, 1), 0.0, 100.0, 200.0), (dt.date(2024, 9, 1), None, None, None)]
+
+
 def test_category_filter_touches_lines_only(spark):
     books = Dashboard(Star(shop(spark)), an.SalesFilter(categories=("Books",)))
     assert rows(an.revenue_by_category(books.items)) == [("Books", D("132"))]
