@@ -93,8 +93,9 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     A run is repeated when an equal run of lines with ``min_words`` words or more stands in a
     document with a smaller doc_id, or further up in the same one without overlap.  Lines must be
-    equal as stored; blank lines are skipped in the comparison.  Rows equal in doc_id and text are
-    one document and get the same result.  Null and empty texts stay as they are.
+    equal as stored; blank lines are skipped in the comparison.  Words of a passage that begins or
+    ends inside a line do not count, as that line differs.  Rows equal in doc_id and text are one
+    document and get the same result.  Null and empty texts stay as they are.
     """
     lines = F.split("text", "\n")
     cuts = repeated_runs(docs, min_words).select(F.col("key").alias("__key"), F.col("cuts").alias("__cuts"))
