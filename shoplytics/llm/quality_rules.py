@@ -4,8 +4,8 @@ A line that many documents of one host carry is boilerplate.  Lines are normalis
 the distinct documents of each line are counted per host, and lines above the limit are removed.
 A document that loses most of its text this way is rejected, like one that fails the base rules.
 
-Copies of a page must not make its own text look like boilerplate.  Documents are therefore told
-apart by the company a line keeps: its document's least other line hash.  Copies share it.
+Copies of a page must not make its own text look like boilerplate.  Documents of equal text
+therefore count once, both among the holders of a line and in the size of their host.
 """
 
 from __future__ import annotations
@@ -86,30 +86,25 @@ def frequent_lines(docs: DataFrame, host: str = "source", share: float = 0.02, l
     """key, lost, total, hashes: the frequent lines of each document that has any.
 
     ``key`` is ``xxhash64(doc_id, text)``, ``lost`` and ``total`` are characters in lines.  A line
-    is frequent when more than ``share`` of its host's documents hold it, and more than ``least``.
-    Documents without a host are one host.
+    is frequent when more than ``share`` of its host's distinct texts hold it, and more than
+    ``least``.  Documents without a host are one host.
     """
     hashed = lambda line: F.struct(line_hash(line).alias("hash"), F.char_length(line).alias("chars"))
     lines = F.filter(F.transform(F.split("text", "\n"), hashed), lambda x: x["hash"].isNotNull())
+    host_name = F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")
+    content = F.xxhash64("text").alias("content")
     documents = (
         docs.where(F.col("text").isNotNull())
-        .select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64("doc_id", "text").alias("key"), lines.alias("lines"))
-        .withColumn("least", F.slice(F.array_sort(F.array_distinct("lines.hash")), 1, 2))
+        .select(host_name, F.xxhash64("doc_id", "text").alias("key"), content, lines.alias("lines"))
         .withColumn("total", F.aggregate("lines.chars", F.lit(0).cast("long"), lambda a, n: a + n))
     )
     held = stored(
-        documents.select("host", "key", "least", "total", F.explode("lines").alias("line")).select(
-            "host",
-            "key",
-            "total",
-            "line.*",
-            F.coalesce(F.when(F.get("least", F.lit(0)) == F.col("line.hash"), F.get("least", F.lit(1))).otherwise(F.get("least", F.lit(0))), F.lit(0)).alias("company"),
-        ),
+        documents.select("host", "key", "content", "total", F.explode("lines").alias("line")).select("host", "key", "content", "total", "line.*"),
         "host-lines",
     )
-    sizes = docs.groupBy(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")).agg(F.count(F.lit(1)).alias("documents"))
+    sizes = docs.select(host_name, content).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
     frequent = (
-        held.select("host", "hash", "company")
+        held.select("host", "hash", "content")
         .distinct()
         .groupBy("host", "hash")
         .agg(F.count(F.lit(1)).alias("holders"))

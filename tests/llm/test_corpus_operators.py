@@ -150,6 +150,13 @@ def test_quality_rules_reject_boilerplate_but_not_copies(spark):
     assert not got[300].kept and got[300].n_words == 0 and got[300].text is None
 
 
+def test_boilerplate_of_several_lines_is_found_among_copies(spark):
+    block = ["all rights reserved", "read our terms", "visitors today: "]
+    rows = [(i, "\n".join(block) + str(i), "a") for i in range(15)] + [(100 + i, BASE, "a") for i in range(800)]
+    found = quality_rules.frequent_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(found) == 15 and all(r.lost == r.total and len(r.hashes) == 3 for r in found)
+
+
 def test_jump_shards_move_only_to_the_new_shard(spark):
     keys = spark.range(4000).select("id", *(sharding.jump_shard(F.col("id"), n).alias(f"s{n}") for n in (7, 8)))
     rows = keys.collect()
