@@ -19,10 +19,12 @@ _ROUNDS = 5
 #: What is looked for, in order. Bounded or possessive repeats keep the search linear.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|\bpassword=[^\s\"',;]++|\b(?:token|secret|api_key) ?= ?\"[0-9A-Za-z]++\"",
+    "secret": r"(?i:\bAKIA[0-9A-Z]{16}\b|\bpassword=[^\s\"',;]++|\b(?:token|secret|api_key) ?= ?\"[0-9A-Za-z]++\")",
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])",
     "date": r"(?<![0-9-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])",
-    "phone": r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[ .-]?[0-9]{4}(?![0-9])",
+    # Digits in three groups are a phone number whatever they are; in two, 122.4194155 may be a longitude.
+    "phone": r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?[0-9]{3}[ .-]?[0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}"
+    r"|[2-9][0-9]{2}[.-][2-9][0-9]{2} ?[0-9]{4})(?![0-9])",
     "card": r"(?<![0-9])[1-9][0-9]{3}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])|(?<![0-9])[1-9][0-9]{12,18}(?![0-9])",
 }
 
@@ -31,7 +33,7 @@ def _number(hex_digits: Column) -> Column:
     return F.conv(hex_digits, 16, 10).cast("long")
 
 
-def feistel(value: Column, left: int, right: int, key: Column) -> Column:
+def feistel(value: Column, left: int | Column, right: int | Column, key: Column) -> Column:
     """Permute 0 to ``left * right`` - 1 by a keyed, unbalanced Feistel network."""
     mixed = lambda half, step, size: F.pmod(
         _number(F.substring(F.sha2(F.concat_ws("|", key, step, half), 256), 1, 15)), F.lit(size)
@@ -106,21 +108,22 @@ def _card(found: Column, key: Column) -> Column:
 
 
 def _phone(found: Column, key: Column) -> Column:
-    """Permutes area, exchange and line; both codes keep starting with 2 to 9."""
+    """Permutes area, exchange and line; codes that start with 2 to 9 still do, and so do those with 0 or 1."""
     digits = F.regexp_replace(found, "[^0-9]", "")
     local = F.right(digits, F.lit(10))
-    value = (
-        (F.substring(local, 1, 3).cast("long") - 200) * 8_000_000
-        + (F.substring(local, 4, 3).cast("long") - 200) * 10_000
-        + F.substring(local, 7, 4).cast("long")
-    )
+    area, exchange, line = (F.substring(local, at, n).cast("long") for at, n in ((1, 3), (4, 3), (7, 4)))
+    first = lambda code: F.when(code < 200, 0).otherwise(200)
+    root = lambda code: F.when(code < 200, 1).otherwise(2)  # of the number of such codes, in 200s
+    exchanges = 200 * root(exchange) * root(exchange)
+    value = ((area - first(area)) * exchanges + exchange - first(exchange)) * 10_000 + line
     back = lambda v: F.concat(
         F.substring(digits, F.lit(1), F.length(digits) - 10),
-        _padded(F.floor(v / 8_000_000) + 200, 3),
-        _padded(F.pmod(F.floor(v / 10_000), F.lit(800)) + 200, 3),
+        _padded(F.floor(v / (exchanges * 10_000)) + first(area), 3),
+        _padded(F.pmod(F.floor(v / 10_000), exchanges) + first(exchange), 3),
         _padded(F.pmod(v, F.lit(10_000)), 4),
     )
-    permuted = feistel(value, 80_000, 80_000, F.concat(key, F.lit("phone")))
+    side = 20_000 * root(area) * root(exchange)
+    permuted = feistel(value, side, side, F.concat(key, F.lit("phone")))
     return _refilled(found, F.transform(F.array(permuted), back)[0])
 
 
@@ -151,10 +154,10 @@ def _email(found: Column, key: Column) -> Column:
 
 
 def _secret(found: Column, key: Column) -> Column:
-    """Keeps what announces the credential; the credential keeps its length up to 64."""
-    value = F.regexp_extract(found, r"^(?:AKIA|password=|[a-z_]+ ?= ?\")(.*?)\"?$", 1)
+    """Keeps what announces the credential; the credential keeps its length up to 64, and capitals."""
+    value = F.regexp_extract(found, r"(?i)^(?:AKIA|password=|[a-z_]+ ?= ?\")(.*?)\"?$", 1)
     new = F.substring(_digest(value, key), F.lit(1), F.length(value))
-    return F.replace(found, value, F.when(found.startswith("AKIA"), F.upper(new)).otherwise(new))
+    return F.replace(found, value, F.when(value == F.upper(value), F.upper(new)).otherwise(new))
 
 
 _CHANGES = {"email": _email, "secret": _secret, "ip": _ip, "date": _date, "phone": _phone, "card": _card}

@@ -222,6 +222,18 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert sorted(r.v for r in values) == list(range(120))
 
 
+def test_pseudonyms_cover_unassigned_area_codes_and_capitals(spark):
+    phones = [f"{area}) {exchange}-77{n}" for area in ("017", "755") for exchange in ("155", "555") for n in range(10, 40)]
+    rows = [(i, f"+1 ({p}") for i, p in enumerate(phones)] + [(900, 'TOKEN = "9F3A77C0DE"'), (901, "at 122.4194155"), (902, "017-555-7713")]
+    got = {r.doc_id: r.text for r in pseudonyms.pseudonymize(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    new = [got[i] for i in range(len(phones))]
+    assert len(set(new)) == len(phones) and not set(new) & {text for _, text in rows}
+    shape = lambda text: re.sub("[0-9]", "9", re.sub(r"(?<=[(\s])[01](?=\d\d[)-])", "low", text))
+    assert [shape(text) for text in new] == [shape(text) for _, text in rows[: len(phones)]]
+    assert re.fullmatch('TOKEN = "[0-9A-F]{10}"', got[900]) and got[900] != rows[-3][1]
+    assert got[901] == rows[-2][1] and re.fullmatch(r"[01]\d\d-[2-9]\d\d-\d{4}", got[902]) and got[902] != rows[-1][1]
+
+
 def test_quality_scores_separate_held_out_texts(spark):
     rows = [(i, prose(i, 60) if i % 2 else "$$$ ||| " * 30 + prose(i, 9).upper()) for i in range(200)] + [(999, None)]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
