@@ -210,7 +210,7 @@ def hard_negatives(
     ``vectors`` has vec_id, embedding and label; ``is_anchor``, a condition on vec_id, picks the
     anchors, and ``label`` may replace the label.  :func:`usable` states which rows take part and what
     repeated ids give.  Equal scores go by the smaller id.  A shorter vector counts as filled up with
-    zeros.  An anchor without positives or negatives, and an empty table, give no rows.  Other columns
+    zeros, and scores beyond 64 bits count as the greatest or least such number.  An anchor without positives or negatives, and an empty table, give no rows.  Other columns
     are ignored.
     """
     spark = vectors.sparkSession
