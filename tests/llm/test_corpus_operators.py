@@ -89,7 +89,27 @@ def test_prefix_tree_links_connect_what_all_pairs_connect():
 
     alike = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
     every = [(i, j) for i, j in itertools.combinations(range(len(sets)), 2) if alike(sets[i], sets[j])]
-    assert every and groups(jaccard_join._links(sets, sizes, 80)) == groups(every)
+    firsts = sizes - (sizes * 80 + 99) // 100 + 1
+    assert every and groups(jaccard_join._links(sets, sizes, firsts, 80)) == groups(every)
+
+
+def test_near_duplicates_in_slices_and_blocks(spark, monkeypatch):
+    """Many texts from common sentences, some of them near copies, in very small pieces of work."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_GRAMS", 400)
+    monkeypatch.setattr(jaccard_join, "_GATHERED", 150)
+    draw = random.Random(7)
+    sentences = [prose(i, 25) for i in range(30)]
+    texts = [" ".join(draw.sample(sentences, 4)) for _ in range(60)]
+    texts += [t + " and" * k for t in texts[:20] for k in (1, 2)] + [texts[0].replace(" ", f" {i} ", 1) for i in range(12)]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(words, texts)]
+    group = list(range(len(texts)))
+    for _ in range(4):
+        for a, b in itertools.combinations(range(len(texts)), 2):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                group[a] = group[b] = min(group[a], group[b])
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicate_groups(rows).collect()}
+    assert got == dict(enumerate(group)) and len(set(group)) < 62
 
 
 def test_benchmark_passages_match_a_plain_search(spark, docs):
