@@ -264,9 +264,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any passage of the benchmark, columns unchanged."""
-    hit = contamination(docs, benchmark).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    """The documents without any passage of the benchmark, columns unchanged.
+
+    Documents are told apart by id and text, so one without an id is judged like any other.
+    """
+    key = F.xxhash64("doc_id", "text")
+    hit = contamination(docs.select(key.alias("doc_id"), "text"), benchmark).where("n_hit > 0")
+    hit = hit.select(F.col("doc_id").alias("__key")).distinct()
+    return docs.withColumn("__key", key).join(hit, "__key", "left_anti").select(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """Texts of common licences and the notices that refer to them, as their publishers word them."""
 
+from __future__ import annotations
+
+from typing import NamedTuple
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
 and associated documentation files (the "Software"), to deal in the Software without restriction,
 including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
@@ -39,19 +43,75 @@ License, or (at your option) any later version. This program is distributed in t
 useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
 PARTICULAR PURPOSE. See the GNU General Public License for more details."""
 
-#: Licence and wording. Short notices name a licence in one line.
-TEMPLATES: list[tuple[str, str]] = [
-    ("MIT", MIT),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("ISC", ISC),
-    ("BSD-2-Clause", BSD_2_CLAUSE),
-    ("Apache-2.0", APACHE_2_NOTICE),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", GPL_3_NOTICE),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("All-rights-reserved", "All rights reserved."),
+BSD_3_CLAUSE = BSD_2_CLAUSE + """ 3. Neither the name of the copyright holder nor the names of its
+contributors may be used to endorse or promote products derived from this software without specific
+prior written permission."""
+
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the
+authors be held liable for any damages arising from the use of this software. Permission is granted to
+anyone to use this software for any purpose, including commercial applications, and to alter it and
+redistribute it freely, subject to the following restrictions: 1. The origin of this software must not be
+misrepresented; you must not claim that you wrote the original software. If you use this software in a
+product, an acknowledgment in the product documentation would be appreciated but is not required. 2.
+Altered source versions must be plainly marked as such, and must not be misrepresented as being the
+original software. 3. This notice may not be removed or altered from any source distribution."""
+
+MPL_2_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
+of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+CC0_NOTICE = """To the extent possible under law, the author(s) have dedicated all copyright and related and
+neighboring rights to this software to the public domain worldwide. This software is distributed without
+any warranty."""
+
+UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy,
+modify, publish, use, compile, sell, or distribute this software, either in source code form or as a
+compiled binary, for any purpose, commercial or non-commercial, and by any means."""
+
+
+class Template(NamedTuple):
+    """A licence's name, one of its wordings, and the phrases that tell it apart from its relatives."""
+
+    license: str
+    text: str
+    needs: tuple[str, ...] = ()
+
+
+def _gnu(name: str, kind: str, version: str) -> list[Template]:
+    """The notice and a one-line reference of a GNU licence; ``kind`` is "", "Lesser" or "Affero"."""
+    notice = GPL_3_NOTICE.replace("GNU General", f"GNU {kind} General").replace("version 3", f"version {version}")
+    line = f"This work is licensed under the GNU {kind} General Public License, version {version}."
+    needs = tuple(filter(None, (kind, f"version {version}")))
+    return [Template(name, notice, needs), Template(name, line, needs)]
+
+
+def _creative_commons(kind: str, version: str) -> list[Template]:
+    line = f"Licensed under CC {kind} {version}."
+    return [Template(f"CC-{kind}-{version}", line, (f"CC {kind} {version}",))]
+
+
+_CC_KINDS = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+TEMPLATES: list[Template] = [
+    Template("MIT", MIT),
+    Template("MIT", "Released under the MIT License.", ("MIT",)),
+    Template("MIT", "Licensed under the MIT License.", ("MIT",)),
+    Template("ISC", ISC),
+    Template("Zlib", ZLIB),
+    Template("BSD-2-Clause", BSD_2_CLAUSE),
+    Template("BSD-3-Clause", BSD_3_CLAUSE, ("neither the name",)),
+    Template("Apache-2.0", APACHE_2_NOTICE, ("version 2",)),
+    Template("Apache-2.0", "Licensed under the Apache License, Version 2.0.", ("Apache", "version 2")),
+    Template("Apache-1.1", "Licensed under the Apache License, Version 1.1.", ("Apache", "version 1 1")),
+    Template("Apache-1.0", "Licensed under the Apache License, Version 1.0.", ("Apache", "version 1 0")),
+    Template("MPL-2.0", MPL_2_NOTICE, ("2 0",)),
+    Template("CC0-1.0", CC0_NOTICE),
+    Template("Unlicense", UNLICENSE),
+    *_gnu("GPL-2.0", "", "2"),
+    *_gnu("GPL-3.0", "", "3"),
+    *_gnu("LGPL-2.1", "Lesser", "2.1"),
+    *_gnu("LGPL-3.0", "Lesser", "3"),
+    *_gnu("AGPL-3.0", "Affero", "3"),
+    *(t for kind in _CC_KINDS for version in _CC_VERSIONS for t in _creative_commons(kind, version)),
+    Template("All-rights-reserved", "All rights reserved."),
 ]

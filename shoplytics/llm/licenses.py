@@ -3,7 +3,8 @@
 The templates are cut into word trigrams, and winnowing picks one from every few.  These
 fingerprints form a small inverted index.  A document's trigrams are looked up in it; hits on the
 same diagonal are a candidate.  A banded alignment of the template with that part of the document
-then gives the share of template words found in order, and where they stand.
+then gives the share of template words found in order, and where they stand.  Versions of a licence
+differ in few words, so a template can name phrases that the part must hold.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from shoplytics.llm.corpus import read_table
-from shoplytics.llm.license_texts import TEMPLATES
+from shoplytics.llm.license_texts import TEMPLATES, Template
 from shoplytics.llm.textbytes import ALNUM, Tokens, ngrams, text_slices, tokens
 
 _GRAM, _WINDOW = 3, 4
@@ -26,27 +27,38 @@ _FOUND = pa.struct(
 )
 
 
+def _words(text: str) -> Tokens:
+    (whole,) = text_slices(pa.array([text]), limit=len(text.encode()) + 1)
+    return tokens(whole, ALNUM, lower=True)
+
+
+def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
+    n = len(words) - len(phrase) + 1
+    return n > 0 and bool(np.logical_and.reduce([words[i : i + n] == word for i, word in enumerate(phrase)]).any())
+
+
 class _Index(NamedTuple):
-    """Words of each template, and its fingerprints: hash (sorted), template, place."""
+    """Words and needed phrases of each template, and its fingerprints: hash (sorted), template, place."""
 
     words: list[np.ndarray]
+    needs: list[list[np.ndarray]]
     hash: np.ndarray
     template: np.ndarray
     place: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[str]) -> _Index:
+    def of(cls, templates: list[Template]) -> _Index:
         words, found = [], []
-        for number, text in enumerate(texts):
-            (whole,) = text_slices(pa.array([text]), limit=len(text.encode()) + 1)
-            own = tokens(whole, ALNUM, lower=True)
+        for number, template in enumerate(templates):
+            own = _words(template.text)
             _, grams = ngrams(own, 1, _GRAM)
             words.append(own.hash)
             width = min(_WINDOW, len(grams))
             picked = {i + int(np.argmin(grams[i : i + width])) for i in range(len(grams) - width + 1)} if width else ()
             found += [(int(grams[i]), number, i) for i in picked]
         found.sort()
-        return cls(words, *(np.array(x, k) for x, k in zip(zip(*found), (np.uint64, np.int64, np.int64))))
+        needs = [[_words(phrase).hash for phrase in t.needs] for t in templates]
+        return cls(words, needs, *(np.array(x, k) for x, k in zip(zip(*found), (np.uint64, np.int64, np.int64))))
 
     def candidates(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Place, template and diagonal of every gram that is a fingerprint."""
@@ -98,7 +110,8 @@ def _found(words: np.ndarray, hits: np.ndarray, index: _Index, names: list[str],
         size = len(index.words[template])
         band = int(band_of[template]) + (high - low + 1) // 2
         n, first, last = align(index.words[template], words, (low + high) // 2, band)
-        if n >= coverage * size:
+        part = words[max(first, 0) : last + 1]
+        if n >= coverage * size and all(_holds(part, phrase) for phrase in index.needs[template]):
             spans.append((-n, first, last, names[template], n / size))
     kept: list[tuple] = []
     for span in sorted(spans):  # the most words first; a shorter notice inside it says nothing new
@@ -111,18 +124,19 @@ def _found(words: np.ndarray, hits: np.ndarray, index: _Index, names: list[str],
 
 
 def find_licenses(
-    docs: DataFrame, templates: list[tuple[str, str]], coverage: float = 0.8, text_col: str = "text"
+    docs: DataFrame, templates: list[Template], coverage: float = 0.8, text_col: str = "text"
 ) -> DataFrame:
     """The other columns of ``docs`` with ``licenses``: license, coverage, from_word and to_word.
 
-    ``templates`` are pairs of a licence's name and a wording.  A wording is found where at least
-    ``coverage`` of its words stand in order, with small gaps; the span is its first and last word
-    in the document, counted from 0.  Of overlapping finds the longest stays.  Null, empty and
-    unmatched texts get an empty list.  Repeated rows are each returned.
+    A template's wording is found where at least ``coverage`` of its words stand in order, with small
+    gaps, and all phrases that it needs occur among them; the span is its first and last word in the
+    document, counted from 0.  Of overlapping finds the longest stays.  Null, empty and unmatched
+    texts get an empty list.  Repeated rows are each returned.  A column that already has the name
+    ``licenses`` is replaced.
     """
-    names = [name for name, _ in templates]
-    index = _Index.of([text for _, text in templates])
-    others = [c for c in docs.columns if c != text_col]
+    names = [t.license for t in templates]
+    index = _Index.of(templates)
+    others = [c for c in docs.columns if c not in (text_col, "licenses")]
 
     def run(batches):
         for batch in batches:

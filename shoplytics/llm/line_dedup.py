@@ -107,7 +107,7 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
         .withColumn("__kept", F.when(F.col("__cuts").isNotNull(), kept))
         .withColumn("removed_lines", F.coalesce(F.size(lines) - F.size("__kept"), F.lit(0)))
         .withColumn("text", F.coalesce(F.array_join("__kept", "\n"), "text"))
-        .select(*docs.columns, "removed_lines")
+        .select(*(c for c in docs.columns if c != "removed_lines"), "removed_lines")
     )
 
 

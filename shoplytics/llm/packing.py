@@ -1,7 +1,7 @@
 """Batches of documents of similar length, with the least padding.
 
-A histogram of all lengths goes to a dynamic program that finds the bucket boundaries with the
-least total padding.  Each bucket then forms batches under a common token budget, so short
+A histogram of all lengths, in tokens, goes to a dynamic program that finds the bucket boundaries
+with the least total padding.  Each bucket then forms batches under a common token budget, so short
 documents travel in large batches and long ones in small batches.
 """
 
@@ -9,28 +9,12 @@ from __future__ import annotations
 
 from collections import deque
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm.corpus import read_table
-from shoplytics.llm.numbering import numbered
-
-_EXACT = 1024
-
-
-def word_count(text: Column) -> Column:
-    """Words separated by ASCII blanks; 0 for a null text."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-
-
-def rounded_length(length: Column) -> Column:
-    """The length itself up to 1,024, then the next of 512 steps per power of two.
-
-    This bounds the histogram: at most 512 rows for each doubling of the greatest length.
-    """
-    doublings = F.greatest(F.floor(F.log2(F.greatest(length, F.lit(1)).cast("double"))) - 9, F.lit(0))
-    step = F.pow(F.lit(2.0), doublings).cast("long")
-    return F.when(length <= _EXACT, length).otherwise(F.ceil(length / step) * step).cast("long")
+from shoplytics.llm.corpus import read_table, stored
+from shoplytics.llm.numbering import numbered_table
+from shoplytics.llm.token_counts import default_vocabulary, token_counts
 
 
 def best_boundaries(histogram: list[tuple[int, int]], buckets: int) -> list[int]:
@@ -75,28 +59,42 @@ def best_boundaries(histogram: list[tuple[int, int]], buckets: int) -> list[int]
     return sorted(found)
 
 
-def pack(rows: DataFrame, length: str, buckets: int = 16, budget: int = 65_536) -> DataFrame:
+def pack(rows: DataFrame, length: str, buckets: int = 16, budget: int = 65_536, step: int = 1) -> DataFrame:
     """Add bucket, padded_length, batch and place to every row.
 
     ``batch`` counts from 0 within a bucket; a batch holds as many rows as fit into ``budget``
     when padded to the bucket's upper bound, at least one.  A null length counts as 0.  Rows keep
-    their other columns; an empty table gives no batches.
+    their other columns, but one that already has the name of an added column is replaced; an empty
+    table gives no batches.
+
+    The histogram has a row for each distinct length.  A ``step`` above 1 rounds lengths up to its
+    multiples, which shortens the histogram of very long rows at the price of some padding.
     """
-    known = F.coalesce(F.col(length), F.lit(0)).cast("long")
-    counts = rows.groupBy(rounded_length(known).alias("length")).agg(F.count(F.lit(1)).alias("n")).collect()
+    kept = stored(rows.withColumn("__length", F.coalesce(F.col(length), F.lit(0)).cast("long")), "packed")
+    rounded = (F.ceil(F.col("__length") / step) * step).cast("long")
+    counts = kept.groupBy(rounded.alias("length")).agg(F.count(F.lit(1)).alias("n")).collect()
     bounds = best_boundaries([(r["length"], r["n"]) for r in counts], buckets) or [0]
     every = F.array(*(F.lit(b).cast("long") for b in bounds))
-    bucket = F.size(F.filter(every, lambda b: b < known))
-    placed = numbered(rows.withColumn("bucket", bucket), "bucket", "place")
-    capacity = F.greatest(F.floor(F.lit(budget) / F.greatest("padded_length", F.lit(1))), F.lit(1))
-    return (
-        placed.withColumn("padded_length", F.get(every, F.col("bucket")))
-        .withColumn("batch", F.floor(F.col("place") / capacity).cast("long"))
-        .withColumn("place", F.pmod("place", capacity).cast("long"))
-    )
-
-
-def document_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's training batch, by its number of words."""
-    docs = read_table(spark, tables_dir, "documents")
-    return pack(docs.select("doc_id", word_count(F.col("text")).alias("n_tokens")), "n_tokens")
+    placed = numbered_table(kept, "bucket", F.size(F.filter(every, lambda b: b < F.col("__length"))), "place")
+    padded = F.get(every, F.col("bucket"))
+    capacity = F.greatest(F.floor(F.lit(budget) / F.greatest(padded, F.lit(1))), F.lit(1))
+    added = {
+        "bucket": F.col("bucket"),
+        "padded_length": padded,
+        "batch": F.floor(F.col("place") / capacity).cast("long"),
+        "place": F.pmod("place", capacity).cast("long"),
+    }
+    others = [c for c in rows.columns if c not in added]
+    return placed.select(*others, *(value.alias(name) for name, value in added.items()))
+
+
+def pack_by_tokens(docs: DataFrame, vocabulary: str, **options) -> DataFrame:
+    """Add ``n_tokens``, the exact token count of ``text``, and the columns of :func:`pack`."""
+    tokens = token_counts(docs.withColumn("__text", F.col("text")), vocabulary, "__text")
+    return pack(tokens, "n_tokens", **options)
+
+
+def document_batches(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's training batch, by its number of tokens."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pack(token_counts(docs, default_vocabulary(tokenizer_dir)), "n_tokens")

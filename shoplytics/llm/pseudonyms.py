@@ -9,6 +9,8 @@ a keyed digest of the same alphabet replaces them.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,7 +170,8 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
 
     The same ``key`` gives the same pseudonyms in every run; another key gives unrelated ones.
     Numbers that fail their check (card check digit, address parts, calendar) stay as they are.  A
-    null text stays null, with a count of 0.  Other columns and repeated rows are kept.
+    null text stays null, with a count of 0.  Other columns and repeated rows are kept, but a column
+    that already has the name ``n_pseudonyms`` is replaced.  Whoever has the key can undo the change.
     """
     every = "|".join(PATTERNS.values())
     secret = F.lit(key)
@@ -198,6 +201,15 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     )
 
 
+def session_key(spark: SparkSession) -> str:
+    """The key set as ``spark.shoplytics.pseudonymKey``, or a new random one that is kept nowhere.
+
+    Set it to link values across runs.  Without it, values are linked within one run only, and
+    nobody can undo the change.
+    """
+    return spark.conf.get("spark.shoplytics.pseudonymKey", None) or secrets.token_hex(32)
+
+
 def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text with its personal data replaced by pseudonyms."""
-    return pseudonymize(read_table(spark, tables_dir, "documents").select("doc_id", "text"), key="documents")
+    return pseudonymize(read_table(spark, tables_dir, "documents").select("doc_id", "text"), session_key(spark))

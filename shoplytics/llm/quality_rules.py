@@ -126,7 +126,8 @@ def judged(docs: DataFrame, host: str = "source", depleted: float = 0.5) -> Data
     """The rows of ``docs`` with their base counts, ``kept``, and ``text`` without frequent lines.
 
     A document is kept unless it fails the base rules or its frequent lines hold more than
-    ``depleted`` of its characters.  Rows equal in doc_id and text are judged alike.
+    ``depleted`` of its characters.  Rows equal in doc_id and text are judged alike.  A column that
+    already has the name of an added one is replaced.
     """
     lines = frequent_lines(docs, host).select(
         F.col("key").alias("__key"), (F.col("lost") > depleted * F.col("total")).alias("__depleted"), F.col("hashes").alias("__hashes")

@@ -35,6 +35,7 @@ def assign_shards(rows: DataFrame, key: str, shards: int) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's gapless number from 0 within its shard.
 
     Only the key and the shard count decide the shard, so repeated and null keys stay together.
+    Columns that already have these names are replaced.
     """
     return numbered(rows.withColumn("shard", jump_shard(F.col(key), shards)), "shard", "slot")
 

@@ -92,8 +92,8 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
         at = to
 
 
-def tokens(texts: Texts, inside: np.ndarray, lower: bool = False) -> Tokens:
-    """Maximal runs of the bytes marked in ``inside``, each with a 64-bit hash of its bytes."""
+def runs(texts: Texts, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and end of the maximal runs of the bytes marked in ``inside``."""
     data, bounds = texts.data, texts.bounds
     n = len(data)
     kept = inside[data]
@@ -105,9 +105,18 @@ def tokens(texts: Texts, inside: np.ndarray, lower: bool = False) -> Tokens:
         after[:-1] |= ~kept[1:]
     start = np.flatnonzero(kept & before)
     end = np.flatnonzero(kept & after) + 1
-    hashes = mixed(scaled_prefix((_LOWER_VALUES if lower else _VALUES)[data], start, end))
-    row = np.searchsorted(bounds, start, "right") - 1
-    return Tokens(row, start, end, hashes)
+    return np.searchsorted(bounds, start, "right") - 1, start, end
+
+
+def range_hashes(texts: Texts, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A 64-bit hash of the bytes of each range."""
+    return mixed(scaled_prefix((_LOWER_VALUES if lower else _VALUES)[texts.data], start, end))
+
+
+def tokens(texts: Texts, inside: np.ndarray, lower: bool = False) -> Tokens:
+    """Maximal runs of the bytes marked in ``inside``, each with a 64-bit hash of its bytes."""
+    row, start, end = runs(texts, inside)
+    return Tokens(row, start, end, range_hashes(texts, start, end, lower))
 
 
 def scaled_prefix(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:

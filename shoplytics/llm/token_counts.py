@@ -1,69 +1,121 @@
 """Exact token counts of whole texts without encoding them whole.
 
-A byte-level BPE tokenizer first splits a text into short pieces and encodes each on its own, so
-a text's token count is the sum over its pieces.  A small table of frequent pieces, counted once
-on a bounded sample, goes to every task; other pieces are encoded once per worker and remembered
-there.  Pieces are never shuffled.  The table only saves time: any table gives the same counts.
+A byte-level BPE tokenizer first splits a text at blanks and encodes every word, with the one space
+before it, on its own.  So a text's token count is the sum over such pieces.  A compact table of
+frequent pieces, counted once on a bounded sample, goes to every task as hashes and lengths; other
+pieces are encoded once per worker and remembered there.  Pieces are never shuffled.  The table only
+saves time: any table gives the same counts.
 """
 
 from __future__ import annotations
 
 import os
-from collections import Counter
+import re
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplytics.llm.corpus import read_table
-
-#: Blanks as Unicode defines them, spelled out because libraries disagree on control characters.
-_BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: The public split pattern of byte-level BPE vocabularies.
-_PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + _BLANKS + r"\p{L}\p{N}]+"
-    r"|[" + _BLANKS + r"]+(?![^" + _BLANKS + r"])|[" + _BLANKS + r"]+"
-)
+from shoplytics.llm.textbytes import ALNUM, NOT_BLANK, Texts, range_hashes, runs, text_slices
+
+#: UTF-8 bytes of the blanks outside ASCII.  The split around them depends on the blanks beside them.
+_OTHER_BLANKS = rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
+_SPACE = 0x20
+_BYTES = np.arange(256)
+#: ASCII letters and digits, and the ASCII signs that end a word; an apostrophe may belong to it.
+_ENDS = (_BYTES < 0x80) & ALNUM
+_SIGNS = (_BYTES > _SPACE) & (_BYTES < 0x7F) & ~ALNUM & (_BYTES != ord("'"))
 #: Remembered pieces per worker; a full memory is emptied and fills again.
-_REMEMBERED = 400_000
-_LONGEST = 64
-_encoders: dict[int, _PieceLengths] = {}
-
-
-class _PieceLengths(dict):
-    """Token counts by piece. A missing piece is encoded."""
+_REMEMBERED = 1_000_000
+_counters: dict[int, _Counter] = {}
 
-    def __init__(self, vocabulary: str, frequent: dict[str, int]):
-        super().__init__(frequent)
-        self.frequent, self.tokenizer = frequent, Tokenizer.from_str(vocabulary)
-        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = regex.compile("|".join(map(regex.escape, added))) if added else None
 
-    def encoded(self, text: str) -> int:
-        return len(self.tokenizer.encode(text, add_special_tokens=False))
+def _pieces(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and end of the pieces that are encoded on their own.
 
-    def __missing__(self, piece: str) -> int:
-        n = self.encoded(piece)
-        if len(piece) <= _LONGEST:
-            if len(self) > _REMEMBERED + len(self.frequent):
-                self.clear()
-                self.update(self.frequent)
-            self[piece] = n
-        return n
-
-    def count(self, text: str) -> int:
-        if self.special is not None and self.special.search(text):
-            return self.encoded(text)  # added tokens are cut out before the text is split
-        return sum(map(self.__getitem__, _PIECES.findall(text)))
+    A word takes the space before it along, and signs after it start a new piece.  The blanks before
+    that space are one piece, as are all blanks at the end of a text; a last blank that is no space
+    stands alone.
+    """
+    _, start, end = runs(texts, NOT_BLANK)
+    blank_row, blank_start, blank_end = runs(texts, ~NOT_BLANK)
+    inner = blank_end < texts.bounds[blank_row + 1]
+    space = texts.data[blank_end - 1] == _SPACE
+    taken = np.zeros(len(texts.data) + 1, bool)
+    taken[blank_end[inner & space]] = True
+    alone = inner & ~space
+    before_end = blank_end - inner
+    some = before_end > blank_start
+    signs = np.flatnonzero(_ENDS[texts.data[:-1]] & _SIGNS[texts.data[1:]]) + 1
+    signs = signs[~np.isin(signs, texts.bounds)]
+    start = np.sort(np.concatenate([start - taken[start], signs]))
+    end = np.sort(np.concatenate([end, signs]))
+    return (
+        np.concatenate([np.searchsorted(texts.bounds, start, "right") - 1, blank_row[some], blank_row[alone]]),
+        np.concatenate([start, blank_start[some], blank_end[alone] - 1]),
+        np.concatenate([end, before_end[some], blank_end[alone]]),
+    )
 
 
-def frequent_pieces(texts: list[str], vocabulary: str, size: int) -> dict[str, int]:
-    """The ``size`` most frequent pieces of ``texts`` with their token counts."""
-    counts = Counter(piece for text in texts for piece in _PIECES.findall(text))
-    lengths = _PieceLengths(vocabulary, {})
-    return {piece: lengths.encoded(piece) for piece, _ in counts.most_common(size) if len(piece) <= _LONGEST}
+class _Counter:
+    """Counts tokens by piece: first from the table of frequent pieces, then from the worker's memory."""
+
+    def __init__(self, vocabulary: str, hashes: np.ndarray, lengths: np.ndarray):
+        self.hashes, self.lengths = hashes, lengths
+        self.remembered: dict[int, int] = {}
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        added = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile(b"|".join([_OTHER_BLANKS, *added]))
+
+    def encoded(self, data: np.ndarray) -> int:
+        return len(self.tokenizer.encode(data.tobytes().decode(), add_special_tokens=False))
+
+    def piece_lengths(self, texts: Texts, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Tokens of each of the given distinct pieces."""
+        places = np.minimum(np.searchsorted(self.hashes, hashes), max(0, len(self.hashes) - 1))
+        known = self.hashes[places] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
+        found = np.zeros(len(hashes), np.int64)
+        found[known] = self.lengths[places[known]]
+        if len(self.remembered) > _REMEMBERED:
+            self.remembered.clear()
+        for i, key in zip(np.flatnonzero(~known).tolist(), hashes[~known].tolist()):
+            n = self.remembered.get(key)
+            if n is None:
+                n = self.remembered[key] = self.encoded(texts.data[start[i] : end[i]])
+            found[i] = n
+        return found
+
+    def count(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """Tokens of every text, slice by slice."""
+        for texts in text_slices(column):
+            row, start, end = _pieces(texts)
+            hashes, first, which = np.unique(range_hashes(texts, start, end), return_index=True, return_inverse=True)
+            lengths = self.piece_lengths(texts, hashes, start[first], end[first])
+            counts = np.bincount(row, weights=lengths[which], minlength=texts.count).astype(np.int64)
+            special = [m.start() for m in self.whole.finditer(texts.data)]
+            for i in np.unique(np.searchsorted(texts.bounds, special, "right") - 1).tolist():
+                counts[i] = self.encoded(texts.data[texts.bounds[i] : texts.bounds[i + 1]])
+            yield counts
+
+
+def frequent_pieces(texts: list[str], vocabulary: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and token counts of the ``size`` most frequent pieces of ``texts``."""
+    every, seen, lengths = [], {}, _Counter(vocabulary, np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    for part in text_slices(pa.array(texts, pa.string())):
+        _, start, end = _pieces(part)
+        hashes, first, counts = np.unique(range_hashes(part, start, end), return_index=True, return_counts=True)
+        every.append((hashes, counts))
+        seen.update(zip(hashes.tolist(), lengths.piece_lengths(part, hashes, start[first], end[first]).tolist()))
+    if not every:
+        return lengths.hashes, lengths.lengths
+    hashes, which = np.unique(np.concatenate([h for h, _ in every]), return_inverse=True)
+    total = np.bincount(which, weights=np.concatenate([n for _, n in every]))
+    kept = np.sort(hashes[np.argsort(-total, kind="stable")[:size]])
+    return kept, np.array([seen[h] for h in kept.tolist()], np.int64)
 
 
 def token_counts(
@@ -73,34 +125,40 @@ def token_counts(
 
     ``vocabulary`` is the JSON text of a byte-level BPE tokenizer.  The count is the library's own,
     without added begin or end tokens; a special token's string inside a text counts as that token.
-    A null text counts as empty.  The table of frequent pieces comes from at most ``table_texts``
-    texts and holds at most ``table_size`` pieces.
+    A null text counts as empty.  A column that already has the name ``n_tokens`` is replaced.  The
+    table of frequent pieces comes from at most ``table_texts`` texts and holds at most
+    ``table_size`` pieces.
     """
     sample = [r[0] for r in docs.select(F.left(text_col, F.lit(20_000))).limit(table_texts).collect() if r[0]]
-    sent = docs.sparkSession.sparkContext.broadcast((vocabulary, frequent_pieces(sample, vocabulary, table_size)))
-    others = [c for c in docs.columns if c != text_col]
+    sent = docs.sparkSession.sparkContext.broadcast((vocabulary, *frequent_pieces(sample, vocabulary, table_size)))
+    others = [c for c in docs.columns if c not in (text_col, "n_tokens")]
 
     def run(batches):
         key = id(sent.value)
-        if key not in _encoders:
-            _encoders.clear()
-            _encoders[key] = _PieceLengths(*sent.value)
-        lengths = _encoders[key]
+        if key not in _counters:
+            _counters.clear()
+            _counters[key] = _Counter(*sent.value)
         for batch in batches:
-            counts = [lengths.count(text.as_py() or "") for text in batch.column(len(others))]
-            columns = [batch.column(i) for i in range(len(others))]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], [*others, "n_tokens"])
+            at = 0
+            for counts in _counters[key].count(batch.column(len(others))):
+                columns = [batch.column(i).slice(at, len(counts)) for i in range(len(others))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(counts)], [*others, "n_tokens"])
+                at += len(counts)
 
     schema = docs.select(*others).schema.add("n_tokens", "long")
     return docs.select(*others, text_col).mapInArrow(run, schema)
 
 
-def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's size in bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
+def default_vocabulary(tokenizer_dir: str | None = None) -> str:
+    """The byte-level BPE vocabulary of 50,257 tokens from ``tokenizer_dir``, by default TOKENIZER_DIR."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
-        vocabulary = file.read()
+        return file.read()
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
     docs = read_table(spark, tables_dir, "documents").select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text"
     )
-    return token_counts(docs, vocabulary).withColumn("over_limit", F.col("n_tokens") > 1024)
+    return token_counts(docs, default_vocabulary(tokenizer_dir)).withColumn("over_limit", F.col("n_tokens") > 1024)

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from shoplytics.llm import decontamination, jaccard_join, licenses, line_dedup, packing, pseudonyms
 from shoplytics.llm import quality_model, quality_rules, sharding, token_counts
-from shoplytics.llm.license_texts import MIT, TEMPLATES
+from shoplytics.llm.license_texts import BSD_3_CLAUSE, GPL_3_NOTICE, MIT, MPL_2_NOTICE, TEMPLATES
 
 SCHEMA = "doc_id long, text string, source string, key string, id int, hash string, component string"
 
@@ -201,8 +201,8 @@ def test_bucket_boundaries_have_the_least_padding():
 
 
 def test_batches_fit_the_budget(docs):
-    packed = packing.pack(docs.withColumn("n", packing.word_count(docs.text)), "n", buckets=4, budget=500).collect()
-    assert len(packed) == len(ROWS) and all(r.n <= r.padded_length for r in packed)
+    packed = packing.pack(docs.withColumn("n", F.char_length("text")), "n", buckets=4, budget=500).collect()
+    assert len(packed) == len(ROWS) and all((r.n or 0) <= r.padded_length for r in packed)
     sizes = Counter((r.bucket, r.batch, r.padded_length) for r in packed)
     assert all(n == 1 or n * length <= 500 for (_, _, length), n in sizes.items())
 
@@ -228,6 +228,34 @@ def test_licenses_are_found_when_altered(spark):
     assert got[2] == [("CC-BY-NC-4.0", 0, 6)]
 
 
+def test_related_licenses_are_told_apart(spark):
+    older = GPL_3_NOTICE.replace("version 3", "version 2")
+    wordings = {
+        "GPL-3.0": GPL_3_NOTICE,
+        "GPL-2.0": older,
+        "LGPL-2.1": older.replace("GNU General", "GNU Lesser General").replace("version 2", "version 2.1"),
+        "LGPL-3.0": GPL_3_NOTICE.replace("GNU General", "GNU Lesser General"),
+        "CC-BY-4.0": "Licensed under CC BY 4.0.",
+        "CC-BY-3.0": "Licensed under CC BY 3.0.",
+        "CC-BY-ND-4.0": "licensed under cc by-nd 4.0",
+        "Apache-1.0": "Licensed under the Apache License, Version 1.0.",
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+        "BSD-3-Clause": BSD_3_CLAUSE,
+        "MPL-2.0": MPL_2_NOTICE,
+    }
+    rows = [(name, f"{prose(i, 12)}\n{text}\n{prose(i + 50, 12)}") for i, (name, text) in enumerate(wordings.items())]
+    rows += [("", "Licensed under the Apache License, Version 7."), ("", prose(77, 30_000))]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string"), TEMPLATES).collect()
+    assert [(r.doc_id, [x.license for x in r.licenses]) for r in found] == [(name, [name] if name else []) for name, _ in rows]
+
+
+def test_pseudonym_key_comes_from_the_session(spark):
+    assert pseudonyms.session_key(spark) != pseudonyms.session_key(spark)
+    spark.conf.set("spark.shoplytics.pseudonymKey", "made up for this test")
+    assert pseudonyms.session_key(spark) == "made up for this test"
+    spark.conf.unset("spark.shoplytics.pseudonymKey")
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     card, ip, date, phone = "4944339490429605", "15.174.185.166", "2024-02-29", "+1 (755) 555-9729"
     rows = [(1, f"pay {card}, from {ip} on {date} call {phone}."), (2, f"{card} x {ip}"), (3, "4944339490429606 999.1.1.1 2023-02-30"), (4, None), (5, "")]
@@ -268,10 +296,29 @@ def test_quality_scores_separate_held_out_texts(spark):
         line_dedup.remove_repeated_runs,
         quality_rules.judged,
         jaccard_join.near_duplicate_groups,
-        lambda d: packing.pack(d.withColumn("n", packing.word_count(d.text)), "n"),
+        lambda d: packing.pack(d.withColumn("n", F.char_length("text")), "n"),
         lambda d: licenses.find_licenses(d, TEMPLATES),
         lambda d: decontamination.contamination(d, d.select(d.doc_id.alias("item_id"), "text")),
     ],
 )
 def test_empty_tables_give_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "operator, added",
+    [
+        (lambda d: packing.pack(d, "n_words"), ["bucket", "padded_length", "batch", "place"]),
+        (lambda d: sharding.assign_shards(d, "doc_id", 3), ["shard", "slot"]),
+        (lambda d: licenses.find_licenses(d, TEMPLATES), ["licenses"]),
+        (quality_rules.judged, ["n_words", "kept"]),
+        (lambda d: pseudonyms.pseudonymize(d, "k"), ["n_pseudonyms"]),
+        (line_dedup.remove_repeated_runs, ["removed_lines"]),
+    ],
+)
+def test_clashing_columns_are_replaced(spark, operator, added):
+    rows = spark.createDataFrame([(1, BASE, "a", 7), (2, None, None, None)], "doc_id long, text string, source string, n_words int")
+    clashing = [name for name in added if name != "n_words"]
+    got = operator(rows.select("*", *(F.lit("old").alias(name) for name in clashing)))
+    assert sorted(got.columns) == sorted(operator(rows).columns)
+    assert all("old" not in tuple(r) for r in got.collect())
