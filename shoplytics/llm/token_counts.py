@@ -9,12 +9,14 @@ saves time: any table gives the same counts.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,7 +32,9 @@ _BYTES = np.arange(256)
 _ENDS = (_BYTES < 0x80) & ALNUM
 _SIGNS = (_BYTES > _SPACE) & (_BYTES < 0x7F) & ~ALNUM & (_BYTES != ord("'"))
 #: Remembered pieces per worker; a full memory is emptied and fills again.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 4_000_000
+#: The public split pattern of byte-level BPE vocabularies.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _counters: dict[int, _Counter] = {}
 
 
@@ -61,32 +65,50 @@ def _pieces(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     )
 
 
+def _byte_letters() -> dict[str, int]:
+    """The letter that byte-level vocabularies write for each byte: printable bytes stand for themselves."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = (b for b in range(256) if b not in printable)
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def _piece_encoder(vocabulary: str) -> Callable[[str], int] | None:
+    """A fast token counter for single pieces, or None if the vocabulary's ids are not in merge order."""
+    model = json.loads(vocabulary)["model"]
+    letters, ids = _byte_letters(), model["vocab"]
+    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+    order = [ids.get(token, -1) for token in [*letters, *merged]]
+    if max(order[:256]) > min(order[256:], default=256) or order[256:] != sorted(order[256:]) or min(order) < 0:
+        return None
+    ranks = {bytes(map(letters.__getitem__, token)): ids[token] for token in [*letters, *merged]}
+    encoding = tiktoken.Encoding("pieces", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return lambda piece: len(encoding.encode_ordinary(piece))
+
+
 class _Counter:
-    """Counts tokens by piece: first from the table of frequent pieces, then from the worker's memory."""
+    """Counts tokens by piece, from the table of frequent pieces and those remembered since."""
 
     def __init__(self, vocabulary: str, hashes: np.ndarray, lengths: np.ndarray):
-        self.hashes, self.lengths = hashes, lengths
-        self.remembered: dict[int, int] = {}
+        self.frequent = self.known = hashes, lengths
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.piece_length = _piece_encoder(vocabulary) or self.encoded
         added = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile(b"|".join([_OTHER_BLANKS, *added]))
 
-    def encoded(self, data: np.ndarray) -> int:
-        return len(self.tokenizer.encode(data.tobytes().decode(), add_special_tokens=False))
+    def encoded(self, text: str) -> int:
+        return len(self.tokenizer.encode(text, add_special_tokens=False))
 
     def piece_lengths(self, texts: Texts, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Tokens of each of the given distinct pieces."""
-        places = np.minimum(np.searchsorted(self.hashes, hashes), max(0, len(self.hashes) - 1))
-        known = self.hashes[places] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
-        found = np.zeros(len(hashes), np.int64)
-        found[known] = self.lengths[places[known]]
-        if len(self.remembered) > _REMEMBERED:
-            self.remembered.clear()
-        for i, key in zip(np.flatnonzero(~known).tolist(), hashes[~known].tolist()):
-            n = self.remembered.get(key)
-            if n is None:
-                n = self.remembered[key] = self.encoded(texts.data[start[i] : end[i]])
-            found[i] = n
+        """Tokens of each of the given distinct pieces, sorted by hash."""
+        places = np.searchsorted(self.known[0], hashes)
+        found = np.append(self.known[1], 0)[places]
+        new = np.flatnonzero(np.append(self.known[0], 0)[places] != hashes)
+        data = texts.data.tobytes()
+        found[new] = [self.piece_length(data[a:b].decode()) for a, b in zip(start[new].tolist(), end[new].tolist())]
+        if len(self.known[0]) > _REMEMBERED:
+            self.known = self.frequent
+        else:
+            self.known = np.insert(self.known[0], places[new], hashes[new]), np.insert(self.known[1], places[new], found[new])
         return found
 
     def count(self, column: pa.Array) -> Iterator[np.ndarray]:
@@ -98,20 +120,21 @@ class _Counter:
             counts = np.bincount(row, weights=lengths[which], minlength=texts.count).astype(np.int64)
             special = [m.start() for m in self.whole.finditer(texts.data)]
             for i in np.unique(np.searchsorted(texts.bounds, special, "right") - 1).tolist():
-                counts[i] = self.encoded(texts.data[texts.bounds[i] : texts.bounds[i + 1]])
+                counts[i] = self.encoded(texts.data[texts.bounds[i] : texts.bounds[i + 1]].tobytes().decode())
             yield counts
 
 
 def frequent_pieces(texts: list[str], vocabulary: str, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes and token counts of the ``size`` most frequent pieces of ``texts``."""
-    every, seen, lengths = [], {}, _Counter(vocabulary, np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    nothing = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    every, seen, counter = [], {}, _Counter(vocabulary, *nothing)
     for part in text_slices(pa.array(texts, pa.string())):
         _, start, end = _pieces(part)
         hashes, first, counts = np.unique(range_hashes(part, start, end), return_index=True, return_counts=True)
         every.append((hashes, counts))
-        seen.update(zip(hashes.tolist(), lengths.piece_lengths(part, hashes, start[first], end[first]).tolist()))
+        seen.update(zip(hashes.tolist(), counter.piece_lengths(part, hashes, start[first], end[first]).tolist()))
     if not every:
-        return lengths.hashes, lengths.lengths
+        return nothing
     hashes, which = np.unique(np.concatenate([h for h, _ in every]), return_inverse=True)
     total = np.bincount(which, weights=np.concatenate([n for _, n in every]))
     kept = np.sort(hashes[np.argsort(-total, kind="stable")[:size]])
