@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -103,6 +105,18 @@ def return_propensity(orders: DataFrame, reg_param: float = 0.01, max_iter: int
     return scores, float(auc)
 
 
+def full_months(selected_orders: DataFrame, date_range: tuple[dt.date, dt.date]) -> DataFrame:
+    """The orders of months that lie whole within ``date_range`` and had ended by the last order in it.
+
+    Orders dated outside the range are mistyped, and a month that has only begun says nothing about
+    the trend.
+    """
+    first, last = map(F.lit, date_range)
+    dated = selected_orders.where(F.col("order_date").between(first, last))
+    as_of = dated.agg(F.max("order_date")).scalar()
+    return dated.where((F.trunc("order_date", "month") >= first) & (F.last_day("order_date") <= as_of))
+
+
 def monthly_revenue_forecast(monthly: DataFrame, horizon: int = 3) -> DataFrame:
     """Observed months with their fitted trend, plus ``horizon`` forecast months after the last one.
 

@@ -347,6 +347,11 @@ class Star:
         """The serving order frame without customer_key, for panels that never use the key."""
         return orders_enriched_from_fact(self.order_fact_unkeyed)
 
+    @cached_property
+    def orders_enriched_counting(self) -> DataFrame:
+        """The serving order frame for panels that count customers; see :attr:`order_fact_counting`."""
+        return orders_enriched_from_fact(self.order_fact_counting)
+
     @cached_property
     def costed_lines(self) -> DataFrame:
         return costed_lines(self.raw.items, self.raw.products)
@@ -377,7 +382,7 @@ class ServedStar:
         self.dim_dates = warehouse.dim_dates
         self.fact_order_items = warehouse.fact_order_items
         self.orders_enriched = orders_enriched(warehouse)
-        self.orders_enriched_unkeyed = self.served_order_headers = self.orders_enriched
+        self.orders_enriched_unkeyed = self.orders_enriched_counting = self.served_order_headers = self.orders_enriched
         self.items_enriched = items_enriched(warehouse)
         catalog = warehouse.dim_products.select("product_key", "product_id", "category")
         self.costed_lines = warehouse.fact_order_items.join(catalog, "product_key")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.operators import analytics as an
 from shoplytics.operators import cohorts as co
+from shoplytics.operators import loyalty
 from shoplytics.operators.analytics import DEFAULT_STATUSES, SalesFilter
 from shoplytics.operators.load import open_or_build
 from shoplytics.operators.warehouse import ServedStar, Star
@@ -39,6 +40,12 @@ class Dashboard:
         cohort panel needs the keys anyway and one order frame then serves all of them."""
         return an.filter_orders(self.star.orders_enriched_unkeyed, self.filter)
 
+    @cached_property
+    def buyers(self) -> DataFrame:
+        """The selected orders for panels that count customers: customer_key tells customers apart but
+        is not the dimension's number, so nothing sorts or stores the customers."""
+        return an.filter_orders(self.star.orders_enriched_counting, self.filter)
+
     @cached_property
     def headers(self) -> DataFrame:
         """The selection as order headers without customer keys: enough to pick lines and months."""
@@ -54,16 +61,19 @@ class Dashboard:
 
     @cached_property
     def activity(self) -> DataFrame:
-        return co.cohort_activity(self.assignments)
+        return co.cohort_activity(co.cohort_assignments(self.buyers))
 
     @cached_property
     def retention(self) -> DataFrame:
         return co.cohort_retention(co.cohort_matrix(self.activity))
 
     def keep_selection(self) -> None:
-        """Compute the selected orders and lines once, for all panels read from now on."""
+        """Compute the selected orders and lines once, for all panels read from now on.
+
+        The orders' customer_key then only tells customers apart; see :attr:`buyers`.
+        """
         ensure_checkpoint_dir(self.orders.sparkSession)
-        self.orders = self.orders.checkpoint()
+        self.orders = self.buyers = self.buyers.checkpoint()
         self.items = self.items.checkpoint()
 
     def panels(self, top_k: int = 10, cohorts: int = 12) -> dict[str, DataFrame]:
@@ -147,7 +157,7 @@ def revenue_by_payment(spark, tables_dir, **params) -> DataFrame:
 
 
 def revenue_by_state(spark, tables_dir, **params) -> DataFrame:
-    return an.revenue_by_state(dashboard(spark, tables_dir, **params).orders)
+    return an.revenue_by_state(dashboard(spark, tables_dir, **params).buyers)
 
 
 def monthly_category_revenue(spark, tables_dir, **params) -> DataFrame:
@@ -194,7 +204,7 @@ def basket_size_distribution(spark, tables_dir) -> DataFrame:
 
 
 def new_vs_returning_customers(spark, tables_dir, **params) -> DataFrame:
-    return an.new_vs_returning_customers(dashboard(spark, tables_dir, **params).orders)
+    return an.new_vs_returning_customers(dashboard(spark, tables_dir, **params).buyers)
 
 
 def rolling_three_month_revenue(spark, tables_dir, **params) -> DataFrame:
@@ -249,12 +259,12 @@ def cohort_retention_wide(spark, tables_dir, **params) -> DataFrame:
 
 
 def repeat_purchase_rate(spark, tables_dir, **params) -> DataFrame:
-    return co.repeat_purchase_rate(dashboard(spark, tables_dir, **params).assignments)
+    return co.repeat_purchase_rate(co.cohort_assignments(dashboard(spark, tables_dir, **params).buyers))
 
 
 def signup_cohort_sizes(spark, tables_dir, **params) -> DataFrame:
     d = dashboard(spark, tables_dir, **params)
-    return co.signup_cohort_sizes(d.star.dim_customers, d.activity)
+    return co.signup_cohort_sizes(d.star.raw.customers, d.activity)
 
 
 def dashboard_snapshot(spark, tables_dir, **params) -> DataFrame:
@@ -265,7 +275,7 @@ def dashboard_snapshot(spark, tables_dir, **params) -> DataFrame:
 
 
 def state_monthly_kpis(spark, tables_dir) -> DataFrame:
-    return an.state_monthly_kpis(Star(read_raw(spark, tables_dir)).orders_enriched)
+    return an.state_monthly_kpis(Star(read_raw(spark, tables_dir)).orders_enriched_counting)
 
 
 def category_margin_by_month(spark, tables_dir, **params) -> DataFrame:
@@ -278,8 +288,16 @@ def payment_method_return_rate(spark, tables_dir) -> DataFrame:
 
 
 def cohort_revenue_retention(spark, tables_dir, **params) -> DataFrame:
-    return co.cohort_revenue_retention(dashboard(spark, tables_dir, **params).orders)
+    return co.cohort_revenue_retention(dashboard(spark, tables_dir, **params).sales)
 
 
 def customer_first_order_lag(spark, tables_dir, **params) -> DataFrame:
-    return co.customer_first_order_lag(dashboard(spark, tables_dir, **params).orders)
+    return co.customer_first_order_lag(dashboard(spark, tables_dir, **params).buyers)
+
+
+def repurchase_curve(spark, tables_dir, **params) -> DataFrame:
+    return loyalty.repurchase_curve(dashboard(spark, tables_dir, **params).buyers)
+
+
+def monthly_revenue_bridge(spark, tables_dir, **params) -> DataFrame:
+    return loyalty.monthly_revenue_bridge(dashboard(spark, tables_dir, **params).buyers)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 import tempfile
 from decimal import Decimal as D
+from types import SimpleNamespace
 
 import pytest
 from shop_example import CUSTOMER_ROWS, ITEM_ROWS, ORDER_ROWS, PRODUCT_ROWS, shop
@@ -13,7 +15,7 @@ from shop_example import CUSTOMER_ROWS, ITEM_ROWS, ORDER_ROWS, PRODUCT_ROWS, sho
 from shoplytics.operators import analytics as an
 from shoplytics.operators import cohorts as co
 from shoplytics.operators import quality as q
-from shoplytics.operators.load import QualityGateError, gated_load, open_or_build
+from shoplytics.operators.load import QualityGateError, build_warehouse, compare_releases, gated_load, open_or_build, serve_release
 from shoplytics.operators.warehouse import ServedStar, Star
 from shoplytics.plans.dashboard import Dashboard
 from shoplytics.plans.load import gated_warehouse_load
@@ -173,14 +175,36 @@ def test_failed_gate_leaves_earlier_warehouse(spark):
     assert sorted(rows(store.read_warehouse(spark, root).fact_orders)) == before
 
 
-def test_unfinished_build_is_rebuilt(spark):
-    root = os.path.join(tempfile.mkdtemp(prefix="wh-"), "warehouse")
-    star = Star(shop(spark)).warehouse()
-    star.dim_customers.write.parquet(os.path.join(root, "dim_customers"))
-    store._write_state(spark, root, "stopped", "building")
-    assert not store.is_complete(spark, root)
-    warehouse = open_or_build(shop(spark), root)
-    assert store.is_complete(spark, root) and warehouse.dim_dates.count() == 75
+def test_unfinished_build_is_never_served(spark, tmp_path, monkeypatch):
+    root, dirty = str(tmp_path), shop(spark, orders=ORDER_ROWS[:2])
+
+    def stop(*_):
+        raise OSError("made up: the cluster went away")
+
+    build_warehouse(shop(spark), root)
+    served = store.served_release(spark, root)
+    broken = dataclasses.replace(Star(dirty).warehouse(), fact_orders=SimpleNamespace(sparkSession=spark, write=SimpleNamespace(parquet=stop)))
+    with pytest.raises(OSError):
+        store.write_warehouse(broken, root)
+    assert store.releases(spark, root) == [served] == [store.served_release(spark, root)]
+    assert store.read_warehouse(spark, root).fact_orders.count() == 5
+    assert not store.is_complete(spark, str(tmp_path / "other"))
+    assert open_or_build(shop(spark), str(tmp_path / "other")).dim_dates.count() == 75
+
+
+def test_return_to_an_earlier_release(spark, tmp_path):
+    root = str(tmp_path)
+    build_warehouse(shop(spark), root)
+    build_warehouse(shop(spark, orders=[r for r in ORDER_ROWS if r[2] < dt.date(2024, 8, 10)]), root)
+    first, second = store.releases(spark, root)
+    reader = store.read_warehouse(spark, root, first).fact_orders
+    assert spark.table("mart_monthly_kpis").where("year_month = '2024-08'").first().revenue == D("72")
+    assert serve_release(spark, root, first).fact_orders.count() == reader.count() == 5
+    assert spark.table("mart_monthly_kpis").where("year_month = '2024-08'").first().revenue == D("195.3")
+    found = sorted(rows(compare_releases(spark, root, first, second)))
+    assert found == [("2024-07", D("200"), D("200"), D("200")), ("2024-08", D("195.3"), D("72"), D("195.3"))]
+    with pytest.raises(ValueError):
+        store.serve(spark, root, "no such release")
 
 
 def test_empty_tables_pass_their_own_checks(spark):

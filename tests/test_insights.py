@@ -185,6 +185,20 @@ def test_forecast_matches_least_squares(spark):
     assert got["2024-09"].trend == pytest.approx(intercept + slope * 8) and got["2024-09"].revenue is None
 
 
+def test_forecast_continues_growth_despite_stray_dates(spark, mid_dir):
+    got = {r.year_month: r for r in insights.monthly_revenue_forecast(spark, mid_dir).collect()}
+    assert [m for m, r in sorted(got.items()) if r.is_forecast] == ["2026-01", "2026-02", "2026-03"]
+    known = [r.revenue for _, r in sorted(got.items()) if not r.is_forecast]
+    assert len(known) == 18 and got["2026-03"].trend > got["2026-01"].trend > sum(known[-6:]) / 6
+
+
+def test_only_full_months_count(spark):
+    days = ["2023-01-05", "2024-07-01", "2024-07-31", "2024-08-31", "2024-09-15", "2027-01-01"]
+    orders = spark.createDataFrame([(dt.date.fromisoformat(d),) for d in days], "order_date date")
+    found = models.full_months(orders, (dt.date(2024, 7, 1), dt.date(2025, 12, 31)))
+    assert [str(r.order_date) for r in found.collect()] == days[1:4]
+
+
 def test_csv_roundtrip_is_lossless(spark, odd_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "extracts")
     for r in csv_roundtrip(read_raw(spark, odd_dir), out).collect():
