@@ -72,10 +72,14 @@ class Dashboard:
 
         The orders' customer_key then only tells customers apart; see :attr:`buyers`.
         """
-        ensure_checkpoint_dir(self.orders.sparkSession)
-        self.orders = self.buyers = self.buyers.checkpoint()
+        self.keep_orders()
         self.items = self.items.checkpoint()
 
+    def keep_orders(self) -> None:
+        """Compute the selected orders once."""
+        ensure_checkpoint_dir(self.buyers.sparkSession)
+        self.orders = self.buyers = self.buyers.checkpoint()
+
     def panels(self, top_k: int = 10, cohorts: int = 12) -> dict[str, DataFrame]:
         """The six panels the dashboard renders for this filter choice."""
         return {
