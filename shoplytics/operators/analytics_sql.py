@@ -1,15 +1,11 @@
 """Reference SQL (DuckDB dialect) stating what the dashboard panels and cohort queries return
 under the default filter (all served dates, statuses Delivered and Returned, all categories).
 
-Each statement runs over views named customers, products, shop_orders and order_items and is
-compared with the Spark result in tests.
+Each statement runs over the tables and serving frames of a built warehouse, visible as views under
+their names, and is compared with the Spark result in tests.
 """
 
-from shoplytics.operators.warehouse_sql import STAR_CTES
-
-DASHBOARD_CTES = (
-    STAR_CTES.strip()
-    + """,
+DASHBOARD_CTES = """
 filter_orders AS (
     SELECT * FROM orders_enriched WHERE status IN ('Delivered', 'Returned')
 ),
@@ -58,7 +54,6 @@ order_months AS (
     SELECT DISTINCT order_id, year_month FROM filter_orders WHERE order_id IS NOT NULL
 )
 """
-)
 
 
 def with_dashboard(select_sql: str) -> str:

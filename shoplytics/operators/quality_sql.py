@@ -5,7 +5,6 @@ The email rule is written with the same character class as the Spark rule, match
 """
 
 from shoplytics.functions.columns import EMAIL_BODY
-from shoplytics.operators.warehouse_sql import WAREHOUSE_TABLE_COUNTS_SQL
 
 _EMAIL_OK = f"regexp_full_match(email, '{EMAIL_BODY}')"
 
@@ -172,12 +171,6 @@ WITH flagged AS (
 SELECT table_name, key_value, list_sort(failed) AS failed FROM flagged WHERE len(failed) > 0
 """
 
-# The gated load writes (and reports) the five tables only when every check passes.
-GATED_TABLE_COUNTS_SQL = (
-    f"SELECT * FROM ({WAREHOUSE_TABLE_COUNTS_SQL}) AS counts "
-    f"WHERE (SELECT bool_and(passed) FROM ({QUALITY_REPORT_SQL}) AS report)"
-)
-
 # A lossless round trip returns every row: written = read = matched = the table's row count.
 RAW_CSV_ROUNDTRIP_SQL = """
 SELECT 'customers' AS table_name, CAST(count(*) AS BIGINT) AS rows_written, CAST(count(*) AS BIGINT) AS rows_read,

@@ -1,10 +1,10 @@
-"""Reference SQL (DuckDB dialect) stating what the report queries return; tests compare both."""
+"""Reference SQL (DuckDB dialect) stating what the report queries return; tests compare both.
 
-from shoplytics.operators.warehouse_sql import with_star
+fact_orders is the table of a built warehouse.
+"""
 
-REVENUE_RECONCILIATION_SQL = with_star(
-    """
-, lines AS (
+REVENUE_RECONCILIATION_SQL = """
+WITH lines AS (
     SELECT (quantity * unit_price * (1 - discount))::DECIMAL(38,6) AS revenue,
            EXISTS (FROM products p WHERE p.product_id = i.product_id) AS product,
            EXISTS (FROM shop_orders o WHERE o.order_id = i.order_id) AS placed,
@@ -21,4 +21,3 @@ REVENUE_RECONCILIATION_SQL = with_star(
 SELECT step::INTEGER, stage, sum(n)::BIGINT AS lines, coalesce(sum(revenue), 0)::DECIMAL(38,6) AS revenue
 FROM stages GROUP BY ALL
 """
-)

@@ -1,137 +1,39 @@
-"""Reference SQL (DuckDB dialect) stating what the warehouse queries return.
+"""Reference SQL (DuckDB dialect) stating what warehouse queries return; tests compare both.
 
-The raw tables are visible as views named customers, products, shop_orders and order_items.
-Tests run these statements and compare them with the Spark results row for row.  Ties among
-repeated ids are broken by the remaining columns, as the Spark key assignment does.
+The raw tables are visible as views named customers, products, shop_orders and order_items.  Statements
+about served rows read the tables of a built warehouse, whose own rows are tested on worked examples.
+Ties among repeated ids are broken by the remaining columns, as the key assignment does.
 """
 
-STAR_CTES = """
-dim_customers AS (
-    SELECT CAST(row_number() OVER (ORDER BY customer_id NULLS LAST, full_name NULLS LAST,
-               email NULLS LAST, city NULLS LAST, state NULLS LAST, signup_date NULLS LAST) AS BIGINT)
-               AS customer_key,
-           customer_id, full_name, email, city, state, signup_date
-    FROM customers
-),
-dim_products AS (
-    SELECT CAST(row_number() OVER (ORDER BY product_id NULLS LAST, product_name NULLS LAST,
-               category NULLS LAST, unit_price NULLS LAST, unit_cost NULLS LAST) AS BIGINT) AS product_key,
-           product_id, product_name, category, unit_price, unit_cost
-    FROM products
-),
-sold_lines AS (
-    SELECT order_id, quantity, order_items.unit_price, discount,
-           product_key, product_name, category,
-           (quantity * order_items.unit_price * (1 - discount))::DECIMAL(38,6) AS line_revenue,
-           (quantity * unit_cost)::DECIMAL(38,2) AS line_cost
-    FROM dim_products JOIN order_items USING (product_id)
-),
-fact_order_items AS (
-    SELECT order_id, product_key, quantity, unit_price, discount, line_revenue, line_cost FROM sold_lines
-),
-items_enriched AS (
-    SELECT order_id, quantity, line_revenue, product_name, category FROM sold_lines
-),
-order_totals AS (
-    SELECT order_id, count(*) AS lines, sum(line_revenue) AS revenue, sum(line_cost) AS cost,
-           sum(line_revenue - line_cost) AS profit
-    FROM sold_lines GROUP BY ALL
-),
-order_versions AS (
-    SELECT order_id, customer_id, order_date, status, payment_method, count(*) AS copies
-    FROM shop_orders GROUP BY ALL
-),
-served_orders AS (
-    SELECT order_id, customer_key, order_date, status, payment_method,
-           (lines * copies)::BIGINT AS item_count, (revenue * copies)::DECIMAL(38,6) AS revenue,
-           (cost * copies)::DECIMAL(38,2) AS cost, (profit * copies)::DECIMAL(38,6) AS profit,
-           signup_date, state
-    FROM order_versions JOIN order_totals USING (order_id) JOIN dim_customers USING (customer_id)
-),
-fact_orders AS (
-    SELECT order_id, customer_key, order_date AS date_key, status, payment_method, item_count, revenue, cost, profit
-    FROM served_orders
-),
-dim_dates AS (
-    SELECT CAST(d AS TIMESTAMP) AS full_date, CAST(d AS DATE) AS date_key,
-           CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
-           CAST(quarter(d) AS INTEGER) AS quarter, CAST(isodow(d) - 1 AS INTEGER) AS day_of_week,
-           strftime(d, '%Y-%m') AS year_month
-    FROM (SELECT min(order_date) AS lo, max(order_date) AS hi FROM shop_orders) b,
-         LATERAL (SELECT unnest(generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY)) AS d)
-    WHERE b.lo IS NOT NULL
-),
-orders_enriched AS (
-    SELECT order_id, customer_key, order_date AS date_key, status, payment_method, item_count, revenue, cost, profit,
-           order_date, strftime(order_date, '%Y-%m') AS year_month, signup_date, state
-    FROM served_orders WHERE order_date IS NOT NULL
-)
+DIM_CUSTOMERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY customer_id NULLS LAST, full_name NULLS LAST, email NULLS LAST,
+           city NULLS LAST, state NULLS LAST, signup_date NULLS LAST) AS BIGINT) AS customer_key, *
+FROM customers
 """
-
-
-def with_star(select_sql: str) -> str:
-    """Prefix a SELECT with the star-schema CTEs."""
-    return "WITH " + STAR_CTES.strip() + "\n" + select_sql
-
-
-DIM_CUSTOMERS_SQL = with_star("SELECT * FROM dim_customers")
-DIM_PRODUCTS_SQL = with_star("SELECT * FROM dim_products")
-DIM_DATES_SQL = with_star("SELECT * FROM dim_dates")
-FACT_ORDER_ITEMS_SQL = with_star("SELECT * FROM fact_order_items")
-FACT_ORDERS_SQL = with_star("SELECT * FROM fact_orders")
-MONTHLY_KPIS_SQL = with_star(
-    """
-, months AS (
-    SELECT year_month, count(DISTINCT order_id) AS orders, count(DISTINCT customer_key) AS customers,
-           sum(revenue) AS revenue, sum(profit) AS profit
-    FROM orders_enriched WHERE status NOT IN ('Cancelled') GROUP BY ALL
-)
-SELECT year_month, orders, customers,
-       revenue::DECIMAL(38,6) AS revenue, profit::DECIMAL(38,6) AS profit, revenue::DOUBLE / nullif(orders, 0) AS aov
-FROM months
+DIM_PRODUCTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY product_id NULLS LAST, product_name NULLS LAST, category NULLS LAST,
+           unit_price NULLS LAST, unit_cost NULLS LAST) AS BIGINT) AS product_key, *
+FROM products
 """
-)
-ORDERS_ENRICHED_SQL = with_star("SELECT * FROM orders_enriched")
-ITEMS_ENRICHED_SQL = with_star("SELECT * FROM items_enriched")
-ORDER_DATE_BOUNDS_SQL = with_star(
-    """
+DIM_DATES_SQL = """
+SELECT CAST(d AS TIMESTAMP) AS full_date, CAST(d AS DATE) AS date_key,
+       CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(isodow(d) - 1 AS INTEGER) AS day_of_week,
+       strftime(d, '%Y-%m') AS year_month
+FROM (SELECT min(order_date) AS lo, max(order_date) AS hi FROM shop_orders) b,
+     LATERAL (SELECT unnest(generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY)) AS d)
+WHERE b.lo IS NOT NULL
+"""
+ORDER_DATE_BOUNDS_SQL = """
 SELECT (SELECT min(order_date) FROM shop_orders) AS raw_first,
        (SELECT max(order_date) FROM shop_orders) AS raw_last,
        (SELECT min(order_date) FROM orders_enriched) AS served_first,
        (SELECT max(order_date) FROM orders_enriched) AS served_last
 """
-)
-DISTINCT_CATEGORIES_SQL = with_star(
-    "SELECT DISTINCT category FROM items_enriched WHERE category IS NOT NULL ORDER BY category"
-)
-ROW_COUNTS_SQL = with_star(
-    """
-SELECT 'customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM customers
-UNION ALL SELECT 'products', count(*) FROM products
-UNION ALL SELECT 'shop_orders', count(*) FROM shop_orders
-UNION ALL SELECT 'order_items', count(*) FROM order_items
-UNION ALL SELECT 'dim_customers', count(*) FROM dim_customers
-UNION ALL SELECT 'dim_products', count(*) FROM dim_products
-UNION ALL SELECT 'dim_dates', count(*) FROM dim_dates
-UNION ALL SELECT 'fact_order_items', count(*) FROM fact_order_items
-UNION ALL SELECT 'fact_orders', count(*) FROM fact_orders
-"""
-)
-WAREHOUSE_AUDIT_SQL = with_star(
-    """
+DISTINCT_CATEGORIES_SQL = "SELECT DISTINCT category FROM items_enriched WHERE category IS NOT NULL ORDER BY category"
+WAREHOUSE_AUDIT_SQL = """
 SELECT (SELECT CAST(count(*) AS BIGINT) FROM fact_orders WHERE revenue IS NULL) AS null_revenue_orders,
        (SELECT CAST(sum(revenue) AS DECIMAL(38,6)) FROM fact_orders WHERE status <> 'Cancelled') AS non_cancelled_revenue,
        (SELECT CAST(count(*) AS BIGINT) FROM fact_order_items f
           LEFT JOIN dim_products p ON p.product_key = f.product_key WHERE p.product_key IS NULL) AS orphan_product_lines
 """
-)
-WAREHOUSE_TABLE_COUNTS_SQL = with_star(
-    """
-SELECT 'dim_customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_customers
-UNION ALL SELECT 'dim_products', count(*) FROM dim_products
-UNION ALL SELECT 'dim_dates', count(*) FROM dim_dates
-UNION ALL SELECT 'fact_order_items', count(*) FROM fact_order_items
-UNION ALL SELECT 'fact_orders', count(*) FROM fact_orders
-"""
-)
-

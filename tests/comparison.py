@@ -12,10 +12,13 @@ import duckdb
 RAW_NAMES = ("customers", "products", "shop_orders", "order_items")
 
 
-def run_duckdb(sql: str, folder: str) -> list[tuple]:
+def run_duckdb(sql: str, folder: str, star_folder: str | None = None) -> list[tuple]:
+    """Rows of ``sql`` over the raw tables and, if given, the tables of a built warehouse."""
+    paths = {name: os.path.join(folder, f"{name}.parquet") for name in RAW_NAMES}
+    if star_folder:
+        paths |= {name: os.path.join(star_folder, name, "*.parquet") for name in os.listdir(star_folder)}
     con = duckdb.connect()
-    for name in RAW_NAMES:
-        path = os.path.join(folder, f"{name}.parquet")
+    for name, path in paths.items():
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rows = con.execute(sql).fetchall()
     con.close()
@@ -58,5 +61,5 @@ def assert_same_rows(spark_rows, oracle_rows, context: str = ""):
         assert all(_close(x, y) for x, y in zip(a, b)), f"{context}: row {i}: {a} != {b}"
 
 
-def assert_matches_sql(df, sql: str, folder: str, context: str = ""):
-    assert_same_rows([tuple(r) for r in df.collect()], run_duckdb(sql, folder), context)
+def assert_matches_sql(df, sql: str, folder: str, star_folder: str | None = None, context: str = ""):
+    assert_same_rows([tuple(r) for r in df.collect()], run_duckdb(sql, folder, star_folder), context)

@@ -11,8 +11,10 @@ import tempfile
 
 import pytest
 
+from shoplytics.plans.warehouse import star
 from shoplytics.session import local_session
 
+
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -42,3 +44,22 @@ def mid_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return tables_dir("odd")
+
+
+def write_star(spark, tables: str) -> str:
+    """A folder with the warehouse tables and serving frames built from ``tables``."""
+    built, folder = star(spark, tables), tempfile.mkdtemp(prefix="star-")
+    frames = built.warehouse().by_name() | {"orders_enriched": built.orders_enriched, "items_enriched": built.items_enriched}
+    for name, frame in frames.items():
+        frame.write.parquet(os.path.join(folder, name))
+    return folder
+
+
+@pytest.fixture(scope="session")
+def odd_star(spark, odd_dir) -> str:
+    return write_star(spark, odd_dir)
+
+
+@pytest.fixture(scope="session")
+def small_star(spark, small_dir) -> str:
+    return write_star(spark, small_dir)

@@ -61,5 +61,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,reference", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, odd_dir, name, job, reference):
-    assert_matches_sql(job(spark, odd_dir), reference, odd_dir, name)
+def test_matches_reference_sql(spark, odd_dir, odd_star, name, job, reference):
+    assert_matches_sql(job(spark, odd_dir), reference, odd_dir, odd_star, name)

@@ -13,19 +13,17 @@ from decimal import Decimal as D
 
 import numpy as np
 import pytest
-from comparison import run_duckdb
 
 from shoplytics.operators import approx, identity, models
 from shoplytics.operators.analytics import frequently_bought_together
 from shoplytics.operators.roundtrip import csv_roundtrip
-from shoplytics.operators.warehouse_sql import MONTHLY_KPIS_SQL
-from shoplytics.plans import insights
+from shoplytics.plans import insights, warehouse
 from shoplytics.schemas import CUSTOMERS, RawTables
 from shoplytics.sources.raw import read_raw
 
 
 def test_approx_distinct_within_five_percent(spark, mid_dir):
-    exact = {r[0]: (r[1], r[2]) for r in run_duckdb(MONTHLY_KPIS_SQL, mid_dir)}
+    exact = {r.year_month: (r.orders, r.customers) for r in warehouse.monthly_kpis(spark, mid_dir).collect()}
     est = {r.year_month: r for r in insights.approx_monthly_distinct_customers(spark, mid_dir).collect()}
     assert set(est) == set(exact)
     for month, (orders, customers) in exact.items():

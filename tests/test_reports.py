@@ -55,8 +55,8 @@ def test_report_pack_reads_only_a_finished_warehouse(spark, tmp_path):
     assert {label for month, panel, label in found if panel == "payment" and month == "2024-08"} == {"Credit Card", "Debit Card", "UPI"}
 
 
-def test_reconciliation_matches_reference_sql(spark, odd_dir):
-    assert_matches_sql(reports.revenue_reconciliation(spark, odd_dir), REVENUE_RECONCILIATION_SQL, odd_dir)
+def test_reconciliation_matches_reference_sql(spark, odd_dir, odd_star):
+    assert_matches_sql(reports.revenue_reconciliation(spark, odd_dir), REVENUE_RECONCILIATION_SQL, odd_dir, odd_star)
 
 
 def test_reconciliation_by_hand(spark):

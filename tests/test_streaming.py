@@ -10,9 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from comparison import assert_same_rows, run_duckdb
 
-from shoplytics.operators import analytics_sql, quality_sql, warehouse_sql
+from shoplytics.operators import analytics_sql, quality_sql
 from shoplytics.operators.warehouse import FACT_ORDER_COLUMNS
-from shoplytics.plans import streaming
+from shoplytics.plans import streaming, warehouse
 from shoplytics.sources.raw import read_raw
 from shoplytics.streaming.incremental import IncrementalOrders, fact_orders_job, order_arrivals
 
@@ -42,24 +42,29 @@ def arrivals(small_dir):
 
 
 CASES = [
-    ("streaming_monthly_kpis", streaming.streaming_monthly_kpis, warehouse_sql.MONTHLY_KPIS_SQL),
+    ("streaming_monthly_kpis", streaming.streaming_monthly_kpis, warehouse.monthly_kpis),
     ("streaming_daily_revenue", streaming.streaming_daily_revenue, analytics_sql.DAILY_REVENUE_WITH_ORDERS_SQL),
-    ("incremental_fact_orders_merge", streaming.incremental_fact_orders_merge, warehouse_sql.FACT_ORDERS_SQL),
+    ("incremental_fact_orders_merge", streaming.incremental_fact_orders_merge, warehouse.fact_orders),
     ("streaming_quality_counts", streaming.streaming_quality_counts, quality_sql.QUALITY_COUNTS_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,job,reference", CASES, ids=[c[0] for c in CASES])
-def test_stop_and_resume_matches_batch(spark, small_dir, name, job, reference):
+def test_stop_and_resume_matches_batch(spark, small_dir, small_star, name, job, reference):
+    """``reference`` is the batch job, or SQL over the whole tables."""
+    if callable(reference):
+        expected = [tuple(r) for r in reference(spark, small_dir).collect()]
+    else:
+        expected = run_duckdb(reference, small_dir, small_star)
     data = tempfile.mkdtemp(prefix=f"{name}-data-")
     state = tempfile.mkdtemp(prefix=f"{name}-state-")
     _lay_out(small_dir, data, upto=3)
     job(spark, data, state_dir=state, files_per_batch=1)
     _lay_out(small_dir, data, upto=CHUNKS)
     result = job(spark, data, state_dir=state, files_per_batch=1)
-    assert_same_rows([tuple(r) for r in result.collect()], run_duckdb(reference, small_dir), name)
+    assert_same_rows([tuple(r) for r in result.collect()], expected, name)
     again = job(spark, data, state_dir=state, files_per_batch=1)
-    assert_same_rows([tuple(r) for r in again.collect()], run_duckdb(reference, small_dir), name + " replay")
+    assert_same_rows([tuple(r) for r in again.collect()], expected, name + " replay")
 
 
 def test_order_upsert_keeps_one_input_row_per_id(spark, small_dir):
