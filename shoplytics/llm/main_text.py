@@ -39,11 +39,13 @@ def fit_labeller(pages: DataFrame, sample: int = 200, composed: int = 1000, html
     """Train on ``composed`` pages with sentences from at most ``sample`` pages.
 
     The sampled pages are chosen by a hash of their content, and at most 50,000 characters of each
-    are used.  The order and distribution of the table do not matter.
+    are used.  The order and distribution of the table do not matter, and copies count once.
     """
+    share = max(1, pages.count() // (4 * sample))  # so that the tasks return few pages together
     chosen = (
         pages.select(F.left(html_col, F.lit(50_000)).alias("html"), F.xxhash64(html_col).alias("drawn"))
-        .where("html is not null")
+        .where(F.col("html").isNotNull() & (F.pmod("drawn", F.lit(share)) == 0))
+        .distinct()
         .orderBy("drawn", "html")
         .limit(sample)
     )
