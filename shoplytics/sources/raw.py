@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplytics.schemas import RAW_SCHEMAS, RawTables
+from shoplytics.sources.csv_records import read_headed_csv
 
 # Options that make CSV text survive a write and a read exactly: doubled quotes inside
 # quoted fields, every field quoted (so commas, CR/LF and padding blanks are kept), no
@@ -31,7 +32,6 @@ CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
@@ -83,10 +83,9 @@ def read_raw_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headed CSV folder by header name, then parse every column to the declared type.
 
     Every column is first read as text, so a value that does not parse becomes NULL for that
-    column only, and the row is kept.  ``multiLine`` lets quoted fields hold line breaks.
+    column only, and the row is kept.  Quoted fields may hold line breaks.
     """
-    text = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
-    return conform(text, RAW_SCHEMAS[name])
+    return conform(read_headed_csv(spark, path, CSV_READ_OPTIONS), RAW_SCHEMAS[name])
 
 
 def read_raw_csv(spark: SparkSession, csv_dir: str) -> RawTables:
