@@ -106,7 +106,7 @@ def costed_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _order_lines_summary(line_fact: DataFrame) -> DataFrame:
+def order_lines_summary(line_fact: DataFrame) -> DataFrame:
     """Per order_id: matched line count and summed revenue, cost and line profit."""
     return line_fact.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -143,7 +143,7 @@ def _order_rows(
         F.count(F.lit(1)).alias("copies")
     )
     matched = customers.select("customer_id", *key, "signup_date", "state")
-    joined = versions.join(_order_lines_summary(line_fact), "order_id", how).join(matched, "customer_id", how)
+    joined = versions.join(order_lines_summary(line_fact), "order_id", how).join(matched, "customer_id", how)
     copies = F.col("copies")
     return joined.select(
         "order_id",

@@ -1,40 +1,24 @@
 """Streaming upsert of order headers into a current-orders table keyed by order_id.
 
-Each micro-batch collapses its own repeats (one deterministic row per id: the greatest whole row)
-and is appended once, marked with its number.  Nothing that is held is read or rewritten, so a
-batch costs what it holds, and a stop at any point loses no row.  Reading the table takes each
-id's row from its latest batch; a batch written twice after a stop gives the same rows.
+The row of an order's latest batch stays; among several in one batch, the greatest whole row.  The
+written table holds one row per order after each run (see :mod:`shoplytics.streaming.current_rows`).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shoplytics.schemas import ORDERS
+from shoplytics.streaming.current_rows import CurrentRows
 from shoplytics.streaming.incremental import stream_source
 
-BATCH = "_batch"
-TARGET_SCHEMA = T.StructType(ORDERS.fields + [T.StructField(BATCH, T.LongType())])
-
 
 class OrderUpsert:
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
-        self.state = state_dir.rstrip("/")
-        self.target = f"{self.state}/current_orders"
-        self.checkpoint = f"{self.state}/checkpoint"
-        spark.createDataFrame([], TARGET_SCHEMA).write.mode("append").parquet(self.target)  # readable before any batch
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        latest = (
-            batch.where(F.col("order_id").isNotNull())
-            .groupBy("order_id")
-            .agg(F.max(F.struct(*ORDERS.fieldNames())).alias("_row"))
-            .select("_row.*", F.lit(batch_id).cast("long").alias(BATCH))
-        )
-        latest.write.mode("append").parquet(self.target)
+        state = state_dir.rstrip("/")
+        self.checkpoint = f"{state}/checkpoint"
+        self.current = CurrentRows(spark, f"{state}/current_orders", ORDERS, "order_id")
 
     def run(self, orders_path: str, files_per_batch: int | None = None) -> None:
         reader = self.spark.readStream.schema(ORDERS)
@@ -42,16 +26,13 @@ class OrderUpsert:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         query = (
             reader.parquet(stream_source(orders_path))
-            .writeStream.foreachBatch(self.handle)
+            .writeStream.foreachBatch(self.current.put)
             .option("checkpointLocation", self.checkpoint)
             .trigger(availableNow=True)
             .start()
         )
         query.awaitTermination()
+        self.current.merge()
 
     def result(self) -> DataFrame:
-        columns = ORDERS.fieldNames()
-        held = self.spark.read.schema(TARGET_SCHEMA).parquet(self.target)
-        return held.groupBy("order_id").agg(F.max(F.struct(BATCH, *columns)).alias("_row")).select(
-            *(F.col(f"_row.{c}").alias(c) for c in columns)
-        )
+        return self.current.read()
