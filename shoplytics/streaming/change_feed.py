@@ -141,7 +141,7 @@ class OrderChangeFeed:
         self.raw.customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("customer_rows")).write.parquet(f"{inputs}/customers")
         priced = moves.join(self.spark.read.parquet(f"{inputs}/orders"), "order_id").join(
             self.spark.read.parquet(f"{inputs}/customers"), "customer_id"
-        )
+        ).drop("order_id")
         return priced.groupBy("year_month", "customer_id").applyInPandasWithState(
             _customer_shares, _SHARES, "orders long", "append", GroupStateTimeout.NoTimeout
         )
