@@ -6,10 +6,11 @@ import random
 from collections import Counter
 from decimal import Decimal as D
 
+import numpy as np
 import pytest
 from comparison import assert_same_rows
 
-from shoplytics.operators import spans
+from shoplytics.operators import recommend, spans
 from shoplytics.operators.recommend import recommended_products
 from shoplytics.plans import dashboard, insights, reports
 
@@ -77,3 +78,22 @@ def test_recommendations_reach_past_what_is_owned(spark, odd_dir):
     assert len({(r.customer_id, r.product_id) for r in found}) == len(found)
     empty = spark.createDataFrame([], "customer_id string, product_id string, times long")
     assert recommended_products(empty).isEmpty()
+
+
+def test_lists_are_those_of_all_scores(spark, monkeypatch):
+    """Groups, shelves and blocks far smaller than the tables; one customer owns most of the catalog."""
+    for name, size in {"CUSTOMERS_AT_ONCE": 40, "PRODUCTS_AT_ONCE": 150, "_BATCH": 16, "_BLOCK": 32}.items():
+        monkeypatch.setattr(recommend, name, size)
+    draw, k = np.random.default_rng(3), 5
+    customers, products = draw.normal(size=(90, 4)), draw.normal(size=(400, 4)) * draw.exponential(size=(400, 1))
+    bought = {(c, int(p)) for c in range(90) for p in draw.integers(0, 400, 12)} | {(7, p) for p in range(397)}
+    factors = lambda v: spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "id int, features array<float>")
+    found = recommend.best_new_products(
+        factors(customers), factors(products), spark.createDataFrame(list(bought), "customer int, product int"), k
+    ).collect()
+    scores = customers @ products.T
+    for customer in range(90):
+        lists = sorted((-r.rating, r.product) for r in found if r.customer == customer)[:k]
+        new = sorted((-scores[customer, p], p) for p in range(400) if (customer, p) not in bought)[:k]
+        assert [p for _, p in lists] == [p for _, p in new]
+        assert [s for s, _ in lists] == pytest.approx([s for s, _ in new], rel=1e-4, abs=1e-5)
