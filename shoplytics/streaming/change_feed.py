@@ -3,112 +3,65 @@
 A change inserts an order, replaces it whole or deletes it.  Changes are numbered per order; they can
 arrive late, twice or in any order, and the highest number decides, also after a deletion.
 
-Three streaming queries work one after another:
+Each batch of changes is kept as it came.  Then, for the orders that it changes:
 
-1. ``orders`` keeps every change as it came and maintains the table of current orders.
-2. ``moves`` remembers, in Spark's state store, the month and customer under which each order counts.
-   When a change moves an order, it writes the old place with -1 and the new one with 1.
-3. ``months`` reads the moves and adds them to the mart.  Its state counts the orders of each customer
-   and month, which gives exact distinct customers.
+1. the change that counted before the batch and the one that counts after it give each order's old and
+   new month and customer; an order that moves leaves the old place (-1) and enters the new one (1);
+2. the moved orders' revenue and profit are added to their months, and each customer's number of orders
+   in a month says whether the month gains or loses the customer.
 
-A batch therefore costs what it touches, and no month is computed again.
+No month is computed again.  Every table is written batch by batch from what earlier batches left, so a
+batch that is repeated after a stop writes the same rows again.
 
 Customers, products and lines are static: they must stay the same for the life of the state folder.
 """
 
 from __future__ import annotations
 
-import decimal
-from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import cached_property
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplytics.functions.columns import REVENUE, ratio, year_month
 from shoplytics.operators.warehouse import order_lines_summary, priced_lines
 from shoplytics.schemas import ORDERS, RawTables
-from shoplytics.session import scratch_path
+from shoplytics.session import ensure_checkpoint_dir, scratch_path
 from shoplytics.streaming.current_rows import CurrentRows
 from shoplytics.streaming.incremental import stream_source
 
 CHANGES = T.StructType(
     ORDERS.fields + [T.StructField("change_number", T.LongType()), T.StructField("deleted", T.BooleanType())]
 )
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_MOVES = "order_id string, customer_id string, year_month string, orders long"
-_SUMS = ("orders", "customers", "revenue", "revenue_orders", "profit", "profit_orders")
-_SHARES = f"year_month string, orders long, customers long, revenue {REVENUE}, revenue_orders long, profit {REVENUE}, profit_orders long"
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streaming queries started here keep their state in RocksDB, not in the executors' heap."""
-    earlier = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        yield
-    finally:
-        spark.conf.set(_STATE_STORE, earlier)
-
-
-def _moved_orders(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """An order's old place with -1 and its new one with 1, if its newest change moves it."""
-    held = state.get if state.exists else (None, None, None)
-    newest = held
-    for part in parts:
-        row = part.loc[part["change_number"].idxmax()]
-        if newest[0] is None or row["change_number"] > newest[0]:
-            newest = (int(row["change_number"]), row["year_month"], row["customer_id"])
-    if newest[0] != held[0]:
-        state.update(newest)
-    if newest[1:] != held[1:]:
-        for (_, month, customer), n in ((held, -1), (newest, 1)):
-            if month is not None:
-                yield pd.DataFrame({"order_id": key, "customer_id": customer, "year_month": month, "orders": n})
-
-
-def _customer_shares(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the moved orders of one customer and month add to that month."""
-    before = state.get[0] if state.exists else 0
-    share = dict.fromkeys(_SUMS, 0)
-    with decimal.localcontext(prec=76):
-        for row in (r for part in parts for r in part.itertuples(index=False)):
-            share["orders"] += row.orders
-            share["customers"] = row.customer_rows
-            for measure in ("revenue", "profit"):
-                amount = getattr(row, measure)
-                if amount is not None:
-                    share[measure] += amount * row.orders * row.customer_rows
-                    share[f"{measure}_orders"] += row.orders
-        after = before + share["orders"]
-        state.update((after,))
-        share["customers"] *= (after > 0) - (before > 0)
-        share |= {measure: decimal.Decimal(share[measure]) for measure in ("revenue", "profit")}
-    yield pd.DataFrame([{"year_month": key[0], **share}])
+_SUMS = {"orders": "long", "customers": "long", "revenue": REVENUE, "revenue_orders": "long", "profit": REVENUE, "profit_orders": "long"}
+_PLACE = "struct<year_month:string,customer_id:string>"
+
+
+def _placed(changes: DataFrame, orders: int) -> DataFrame:
+    """order_id, place, orders: the month and customer under which each order counts, if it does."""
+    counts = ~F.coalesce("deleted", F.lit(False)) & (F.col("status") != "Cancelled")
+    known = F.col("change_number").isNotNull() & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    place = F.struct(year_month("order_date").alias("year_month"), "customer_id").cast(_PLACE)
+    return changes.where(counts & known).select("order_id", place.alias("place"), F.lit(orders).alias("orders"))
 
 
 class OrderChangeFeed:
     def __init__(self, spark: SparkSession, raw: RawTables, state_dir: str):
         """``raw`` gives customers, products and lines; its orders are not read."""
+        ensure_checkpoint_dir(spark)
         self.spark, self.raw = spark, raw
         self.state = state_dir.rstrip("/")
         self.received = f"{self.state}/received"
-        self.moves = f"{self.state}/moves"
         self.mart = f"{self.state}/monthly_kpis"
+        self.checkpoint = f"{self.state}/checkpoint"
         self.orders = CurrentRows(spark, f"{self.state}/current_orders", CHANGES, "order_id", newest_by="change_number")
-        spark.createDataFrame([], _MOVES).write.mode("ignore").parquet(self.moves)  # readable before any move
-        self._mart_schema = T.StructType.fromDDL(f"{_SHARES}, after_batch long")
+        places = T.StructType.fromDDL(f"place {_PLACE}, orders long")
+        self.places = CurrentRows(spark, f"{self.state}/customer_months", places, "place")
+        sums = ", ".join(f"{c} {t}" for c, t in _SUMS.items())
+        self._mart_schema = T.StructType.fromDDL(f"year_month string, {sums}, after_batch long")
         spark.createDataFrame([], self._mart_schema).write.mode("append").partitionBy("after_batch").parquet(self.mart)
 
-    def _keep_orders(self, changes: DataFrame, batch_id: int) -> None:
-        changes.write.mode("overwrite").parquet(f"{self.received}/batch={batch_id}")
-        self.orders.put(changes, batch_id)
-
     def _months(self, before_batch: int | None = None) -> DataFrame:
         """Each month's sums after the last batch, or after the last one before ``before_batch``."""
         versions = self.spark.read.schema(self._mart_schema).parquet(self.mart)
@@ -117,52 +70,65 @@ class OrderChangeFeed:
         last = versions.agg(F.max("after_batch")).first()[0]
         return versions.where(F.col("after_batch") == F.lit(last)).drop("after_batch")
 
-    def _keep_months(self, shares: DataFrame, batch_id: int) -> None:
-        """Write the mart after this batch beside the one before it, so a repeated batch adds nothing twice."""
-        months = self._months(batch_id).unionByName(shares).groupBy("year_month").agg(
-            *(F.sum(c).cast(shares.schema[c].dataType).alias(c) for c in _SUMS)
-        )
-        months.coalesce(1).write.mode("overwrite").parquet(f"{self.mart}/after_batch={batch_id}")
-
-    def _moves(self, changes: DataFrame) -> DataFrame:
-        counts = ~F.coalesce("deleted", F.lit(False)) & (F.col("status") != "Cancelled") & F.col("customer_id").isNotNull()
-        places = changes.where(F.col("order_id").isNotNull() & F.col("change_number").isNotNull()).select(
-            "order_id", "change_number", "customer_id", F.when(counts, year_month("order_date")).alias("year_month")
-        )
-        return places.groupBy("order_id").applyInPandasWithState(
-            _moved_orders, _MOVES, "change_number long, year_month string, customer_id string", "append", GroupStateTimeout.NoTimeout
-        )
-
-    def _shares(self, moves: DataFrame) -> DataFrame:
-        inputs = scratch_path(self.spark, "change-feed-inputs")  # summed once a run, not once a batch
+    @cached_property
+    def _static(self) -> tuple[DataFrame, DataFrame]:
+        """Revenue and profit per order and rows per customer, summed once a job, not once a batch."""
+        inputs = scratch_path(self.spark, "change-feed-inputs")
         order_lines_summary(priced_lines(self.raw.items, self.raw.products)).select(
             "order_id", F.col("line_revenue").cast(REVENUE).alias("revenue"), F.col("line_profit").cast(REVENUE).alias("profit")
         ).write.parquet(f"{inputs}/orders")
         self.raw.customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("customer_rows")).write.parquet(f"{inputs}/customers")
-        priced = moves.join(self.spark.read.parquet(f"{inputs}/orders"), "order_id").join(
-            self.spark.read.parquet(f"{inputs}/customers"), "customer_id"
-        ).drop("order_id")
-        return priced.groupBy("year_month", "customer_id").applyInPandasWithState(
-            _customer_shares, _SHARES, "orders long", "append", GroupStateTimeout.NoTimeout
+        return self.spark.read.parquet(f"{inputs}/orders"), self.spark.read.parquet(f"{inputs}/customers")
+
+    def _moves(self, batch_id: int) -> DataFrame:
+        """order_id, place, orders: -1 where an order no longer counts, 1 where it counts from this batch on."""
+        changed = self.orders.batch(batch_id).select("order_id")
+        before, after = self.orders.read(batch_id, changed), self.orders.read(batch_id + 1, changed)
+        places = _placed(before, -1).unionByName(_placed(after, 1))
+        return places.groupBy("order_id", "place").agg(F.sum("orders").alias("orders")).where("orders != 0")
+
+    def _shares(self, batch_id: int) -> DataFrame:
+        """What the moved orders of each customer and month add to that month, and the customer's orders
+        in it before the batch (``held``)."""
+        revenue, customers = self._static
+        orders, rows = F.col("orders"), F.col("customer_rows")
+        shares = self._moves(batch_id).join(revenue, "order_id").groupBy("place").agg(
+            F.sum(orders).alias("orders"),
+            *(F.sum(F.col(c) * orders).cast(REVENUE).alias(c) for c in ("revenue", "profit")),
+            *(F.sum(F.when(F.col(c).isNotNull(), orders)).alias(f"{c}_orders") for c in ("revenue", "profit")),
         )
+        shares = shares.join(customers, F.col("place.customer_id") == F.col("customer_id")).checkpoint()
+        held = self.places.read(batch_id, shares.select("place")).withColumnRenamed("orders", "held")
+        shares = shares.join(held, "place", "left").withColumn("held", F.coalesce("held", F.lit(0)))
+        gained = (F.col("held") + orders > 0).cast("long") - (F.col("held") > 0).cast("long")
+        return shares.withColumns({"customers": gained * rows, "revenue": F.col("revenue") * rows, "profit": F.col("profit") * rows})
 
-    def _finish(self, name: str, writer: DataStreamWriter) -> None:
-        with _state_on_disk(self.spark):
-            query = writer.option("checkpointLocation", f"{self.state}/checkpoints/{name}").trigger(availableNow=True).start()
-            query.awaitTermination()
+    def handle(self, changes: DataFrame, batch_id: int) -> None:
+        changes.write.mode("overwrite").parquet(f"{self.received}/batch={batch_id}")
+        self.orders.put(changes, batch_id)
+        shares = self._shares(batch_id).checkpoint()
+        self.places.put(shares.select("place", (F.col("held") + F.col("orders")).alias("orders")), batch_id)
+        added = shares.select("place.year_month", *(F.coalesce(c, F.lit(0)).cast(t).alias(c) for c, t in _SUMS.items()))
+        months = self._months(batch_id).unionByName(added).groupBy("year_month").agg(
+            *(F.sum(c).cast(t).alias(c) for c, t in _SUMS.items())
+        )
+        months.coalesce(1).write.mode("overwrite").parquet(f"{self.mart}/after_batch={batch_id}")
 
     def run(self, feed_path: str, files_per_batch: int | None = None) -> None:
         """Process the changes that arrived since the last run, then stop."""
         reader = self.spark.readStream.schema(CHANGES)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        changes = reader.parquet(stream_source(feed_path))
-        self._finish("orders", changes.writeStream.foreachBatch(self._keep_orders))
-        # Spark's file sink and source keep track of finished files, so each move is read exactly once.
-        self._finish("moves", self._moves(changes).writeStream.format("parquet").option("path", self.moves))
-        moves = self.spark.readStream.schema(_MOVES).parquet(self.moves)
-        self._finish("months", self._shares(moves).writeStream.foreachBatch(self._keep_months))
+        query = (
+            reader.parquet(stream_source(feed_path))
+            .writeStream.foreachBatch(self.handle)
+            .option("checkpointLocation", self.checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
         self.orders.merge()
+        self.places.merge()
 
     def current_orders(self) -> DataFrame:
         """One row per order that is not deleted."""

@@ -9,7 +9,7 @@ Layout below the table's folder::
 A batch writes only what it brings, into its own folder, so writing it again after a stop changes
 nothing.  Now and then the batches are merged into a new table; the last one is never touched, so a
 merge that stops part way loses nothing.  Earlier merged tables and the batches that went into them
-can be deleted by hand.
+can be deleted by hand while no batch is unfinished.
 """
 
 from __future__ import annotations
@@ -43,15 +43,21 @@ class CurrentRows:
         newest = rows.where(F.col(self.key).isNotNull()).groupBy(self.key).agg(whole.alias("_row"))
         return newest.select(*(F.col(f"_row.{c}").alias(c) for c in self.schema.fieldNames()))
 
-    def _last_merge(self) -> int | None:
-        return self.spark.read.schema("batch long").parquet(self.merges).agg(F.max("batch")).first()[0]
+    def _last_merge(self, before_batch: int | None = None) -> int | None:
+        merges = self.spark.read.schema("batch long").parquet(self.merges)
+        if before_batch is not None:
+            merges = merges.where(F.col("batch") < before_batch)
+        return merges.agg(F.max("batch")).first()[0]
 
-    def _rows(self, last_merge: int | None) -> DataFrame:
-        batches = self.spark.read.schema(self.schema).parquet(self.batches)
-        if last_merge is None:
-            return self._newest(batches)
-        merged = self.spark.read.schema(self.schema).parquet(f"{self.merged}/{last_merge}")
-        return self._newest(merged.unionByName(batches.where(F.col(BATCH) > last_merge)))
+    def _rows(self, before_batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        last_merge = self._last_merge(before_batch)
+        rows = self.spark.read.schema(self.schema).parquet(self.batches)
+        if before_batch is not None:
+            rows = rows.where(F.col(BATCH) < before_batch)
+        if last_merge is not None:
+            merged = self.spark.read.schema(self.schema).parquet(f"{self.merged}/{last_merge}")
+            rows = merged.unionByName(rows.where(F.col(BATCH) > last_merge))
+        return self._newest(rows if keys is None else rows.join(keys, self.key, "left_semi"))
 
     def put(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch; rows without a key are left out."""
@@ -66,10 +72,16 @@ class CurrentRows:
         newest_batch = self.spark.read.schema(self.schema).parquet(self.batches).agg(F.max(BATCH)).first()[0]
         if newest_batch is None or (last_merge is not None and newest_batch <= last_merge):
             return
-        self._rows(last_merge).write.mode("overwrite").parquet(f"{self.merged}/{newest_batch}")
+        self._rows().write.mode("overwrite").parquet(f"{self.merged}/{newest_batch}")
         self.spark.createDataFrame([(newest_batch,)], "batch long").coalesce(1).write.mode("append").parquet(self.merges)
 
-    def read(self) -> DataFrame:
-        """One row per key: the last merged table with the batches since then."""
-        last_merge = self._last_merge()
-        return self._rows(last_merge).select(*self.columns)
+    def batch(self, batch_id: int) -> DataFrame:
+        """The newest row of each key that one batch brought."""
+        return self.spark.read.schema(self.schema).parquet(self.batches).where(F.col(BATCH) == batch_id).select(*self.columns)
+
+    def read(self, before_batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """One row per key: the last merged table with the batches since then.
+
+        ``before_batch`` gives the table as it was before that batch, ``keys`` only the rows of its keys.
+        """
+        return self._rows(before_batch, keys).select(*self.columns)

@@ -60,6 +60,20 @@ def test_a_deleted_order_stays_deleted(spark, tmp_path):
     assert job.monthly_kpis().isEmpty() and job.current_orders().isEmpty()
 
 
+@pytest.mark.parametrize("merge_every", [1, 50])
+def test_a_batch_handled_again_counts_once(spark, tmp_path, merge_every):
+    raw = shop(spark)
+    orders = [tuple(r) for r in raw.orders.collect()]
+    job = OrderChangeFeed(spark, raw, str(tmp_path))
+    job.orders.merge_every = job.places.merge_every = merge_every
+    moved = [(*o[:2], orders[0][2], *o[3:], 2, o[0] == "O000003") for o in orders]
+    for rows, number in (([(*o, 1, False) for o in orders], 0), (moved, 1), (moved, 1)):
+        job.handle(spark.createDataFrame(rows, CHANGES), number)
+    current = spark.createDataFrame([m[:5] for m in moved if not m[6]], ORDERS)
+    expected = monthly_kpis(Star(RawTables(raw.customers, raw.products, current, raw.items)).fact_orders)
+    assert_same_rows([tuple(r) for r in job.monthly_kpis().collect()], [tuple(r) for r in expected.collect()], "mart")
+
+
 @pytest.mark.parametrize("merge_every", [1, 2, 50])
 def test_repeated_batches_leave_the_table_as_it_is(spark, tmp_path, merge_every):
     table = CurrentRows(spark, str(tmp_path), ORDERS, "order_id", merge_every=merge_every)
