@@ -20,13 +20,17 @@ class OrderUpsert:
         self.checkpoint = f"{state}/checkpoint"
         self.current = CurrentRows(spark, f"{state}/current_orders", ORDERS, "order_id")
 
+    def handle(self, orders: DataFrame, batch_id: int) -> None:
+        """Store one batch of headers; storing it again changes nothing."""
+        self.current.put(orders, batch_id)
+
     def run(self, orders_path: str, files_per_batch: int | None = None) -> None:
         reader = self.spark.readStream.schema(ORDERS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         query = (
             reader.parquet(stream_source(orders_path))
-            .writeStream.foreachBatch(self.current.put)
+            .writeStream.foreachBatch(self.handle)
             .option("checkpointLocation", self.checkpoint)
             .trigger(availableNow=True)
             .start()
