@@ -1,7 +1,7 @@
 """Data-quality violation counts maintained while the four raw tables arrive as streams.
 
-Nothing but aggregates is kept.  Each micro-batch stores, partitioned by its batch id (so a
-replay overwrites itself):
+Nothing but aggregates is kept.  Each micro-batch stores, in a folder of its own (so a replay
+overwrites itself):
 
 * ``rule_counts`` - per (table, check) the violations of every row-level rule in the batch;
 * ``key_counts``  - per key column (the three primary keys and the three foreign keys) the
@@ -15,7 +15,9 @@ arrives before its parent stops counting once the parent is in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,40 +88,41 @@ class StreamingQualityCounts:
                             F.lit(f"{table}.{col}").alias("key_column"), "key_value", "n"
                         )
                     )
+        # Each batch has its own folder, so writing it neither sorts its rows nor touches other batches.
         for parts, path in ((rule_parts, self.rule_counts), (key_parts, self.key_counts)):
-            frame = parts[0]
-            for p in parts[1:]:
-                frame = frame.unionByName(p)
-            frame.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy(BATCH).parquet(path)
+            reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+
+    def _key_violations(self, rules: list[q.Rule]) -> DataFrame:
+        """table, check, violations of the rules on keys.
+
+        One grouping by key value puts the rows of every key column side by side, so that children meet
+        their parents without a join, and no key column is read or sorted once per rule.
+        """
+        names = {key: f"_n{i}" for i, key in enumerate(_key_columns(rules))}
+        counts = self.spark.read.schema(KEY_COUNTS).parquet(self.key_counts)
+        rows = [
+            F.sum(F.when(F.col("key_column") == f"{table}.{column}", F.col("n"))).alias(name)
+            for (table, column), name in names.items()
+        ]
+        per_value = counts.groupBy("key_value").agg(*rows)
+
+        def violations(r: q.Rule) -> Column:
+            own = F.col(names[r.table, r.column])
+            return F.sum(own - 1 if r.kind == "unique" else F.when(F.col(names[r.parent]).isNull(), own))
+
+        found = per_value.agg(*(violations(r).alias(f"_v{i}") for i, r in enumerate(rules)))
+        each = (F.struct(F.lit(r.table).alias("table"), F.lit(r.check).alias("check"), F.col(f"_v{i}").alias("violations"))
+                for i, r in enumerate(rules))
+        return found.select(F.inline(F.array(*each)))
 
     def report(self) -> DataFrame:
         """table, check, passed, violations over every batch stored so far, in report order."""
         rule_counts = self.spark.read.schema(RULE_COUNTS).parquet(self.rule_counts)
-        keys = (
-            self.spark.read.schema(KEY_COUNTS).parquet(self.key_counts)
-            .groupBy("key_column", "key_value")
-            .agg(F.sum("n").alias("n"))
-        )
         parts = [rule_counts.groupBy("table", "check").agg(F.sum("violations").alias("violations"))]
-        for r in self.rules:
-            col = keys.where(F.col("key_column") == f"{r.table}.{r.column}")
-            if r.kind == "unique":
-                v = col.agg(F.sum(F.col("n") - 1).alias("violations"))
-            elif r.kind == "references":
-                parent = keys.where(F.col("key_column") == f"{r.parent[0]}.{r.parent[1]}").select(
-                    F.col("key_value").alias("_pk")
-                )
-                v = col.join(parent, col["key_value"].eqNullSafe(parent["_pk"]), "left_anti").agg(
-                    F.sum("n").alias("violations")
-                )
-            else:
-                continue
-            parts.append(v.select(F.lit(r.table).alias("table"), F.lit(r.check).alias("check"), "violations"))
-        found = parts[0]
-        for p in parts[1:]:
-            found = found.unionByName(p)
+        key_rules = [r for r in self.rules if r.kind in ("unique", "references")]
+        if key_rules:
+            parts.append(self._key_violations(key_rules))
+        found = reduce(DataFrame.unionByName, parts)
         # The seventeen (table, check) names: a fixed, rule-sized frame.
         names = self.spark.createDataFrame(
             [(i, r.table, r.check) for i, r in enumerate(self.rules)], "_order int, table string, check string"

@@ -9,12 +9,15 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 from comparison import assert_same_rows, run_duckdb
+from pyspark.sql import functions as F
 
 from shoplytics.operators import analytics_sql, quality_sql
 from shoplytics.operators.warehouse import FACT_ORDER_COLUMNS
 from shoplytics.plans import streaming, warehouse
+from shoplytics.schemas import RAW_SCHEMAS
 from shoplytics.sources.raw import read_raw
 from shoplytics.streaming.incremental import IncrementalOrders, fact_orders_job, order_arrivals
+from shoplytics.streaming.quality_counts import KIND, StreamingQualityCounts
 
 CHUNKS = 6
 
@@ -91,3 +94,20 @@ def test_lines_without_headers_give_an_empty_result(spark, small_dir, tmp_path):
     raw.items.write.parquet(str(tmp_path / "items"))
     job.run(order_arrivals(spark, str(tmp_path / "orders"), str(tmp_path / "items")))
     assert job.result().isEmpty() and job.result().columns == FACT_ORDER_COLUMNS
+
+
+def test_streamed_key_rules_are_counted_without_joins(spark, tmp_path):
+    # Made-up orders and customers: one repeated id, two orders of unknown customers, one without a customer.
+    customers = spark.createDataFrame([("c1",), ("c1",), ("c2",)], "customer_id string")
+    orders = spark.createDataFrame([("o1", "c1"), ("o2", "c9"), ("o3", "c9"), ("o3", None)], "order_id string, customer_id string")
+    counts = StreamingQualityCounts(spark, str(tmp_path))
+    for batch, (name, rows) in enumerate({"shop_orders": orders, "customers": customers}.items()):
+        columns = {f.name: f.dataType for schema in RAW_SCHEMAS.values() for f in schema}
+        missing = [F.lit(None).cast(t).alias(c) for c, t in columns.items() if c not in rows.columns]
+        counts.handle(rows.select("*", *missing, F.lit(name).alias(KIND)), batch)
+    counts.handle(rows.select("*", *missing, F.lit(name).alias(KIND)), batch)  # a batch written again counts once
+    found = {(r.table, r.check): r.violations for r in counts.report().collect()}
+    assert found["customers", "pk_unique"] == 1 and found["shop_orders", "pk_unique"] == 1
+    assert found["shop_orders", "fk_customer"] == 3 and found["order_items", "fk_order"] == 0
+    plan = counts._key_violations([r for r in counts.rules if r.kind != "satisfies" and r.kind != "not_null"])
+    assert "Join" not in plan._jdf.queryExecution().executedPlan().toString()
