@@ -18,7 +18,7 @@ from shoplytics.operators import loyalty
 from shoplytics.operators.analytics import DEFAULT_STATUSES, SalesFilter
 from shoplytics.operators.load import open_or_build
 from shoplytics.operators.warehouse import ServedStar, Star
-from shoplytics.session import ensure_checkpoint_dir
+from shoplytics.session import kept
 from shoplytics.sources.raw import read_raw
 
 
@@ -73,12 +73,11 @@ class Dashboard:
         The orders' customer_key then only tells customers apart; see :attr:`buyers`.
         """
         self.keep_orders()
-        self.items = self.items.checkpoint()
+        self.items = kept(self.items, "lines")
 
     def keep_orders(self) -> None:
         """Compute the selected orders once."""
-        ensure_checkpoint_dir(self.buyers.sparkSession)
-        self.orders = self.buyers = self.buyers.checkpoint()
+        self.orders = self.buyers = kept(self.buyers, "orders")
 
     def panels(self, top_k: int = 10, cohorts: int = 12) -> dict[str, DataFrame]:
         """The six panels the dashboard renders for this filter choice."""
