@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shoplytics.operators import quality as q
 from shoplytics.operators.load import build_warehouse, check_gate
 from shoplytics.schemas import RAW_SCHEMAS, RawTables
-from shoplytics.session import scratch_path
+from shoplytics.session import COMPACT, scratch_path
 
 OUTCOMES = ("accepted", "rejected", "surplus")
 _ROW = "_row"
@@ -57,9 +57,9 @@ def screen_tables(raw: RawTables, root: str, rules: list[q.Rule] | None = None)
     screened, parents = {}, {}
     for name, table in raw.by_name().items():  # parents come before their children
         staged = f"{staged_root}/{name}"
-        table.withColumn(_ROW, F.monotonically_increasing_id()).write.parquet(staged)
+        table.withColumn(_ROW, F.monotonically_increasing_id()).write.options(**COMPACT).parquet(staged)
         judged = _judged(spark.read.parquet(staged), name, rules, parents)
-        judged.write.mode("overwrite").partitionBy("outcome").parquet(f"{root.rstrip('/')}/{name}")
+        judged.write.mode("overwrite").options(**COMPACT).partitionBy("outcome").parquet(f"{root.rstrip('/')}/{name}")
         screened[name] = _read_screened(spark, root, name)
         parents[name] = screened[name].where("outcome = 'accepted'")
     return screened
