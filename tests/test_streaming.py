@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from shoplytics.operators import analytics_sql, quality_sql
 from shoplytics.operators.warehouse import FACT_ORDER_COLUMNS
 from shoplytics.plans import streaming, warehouse
-from shoplytics.schemas import RAW_SCHEMAS
+from shoplytics.schemas import ORDER_ITEMS, ORDERS, RAW_SCHEMAS
 from shoplytics.sources.raw import read_raw
-from shoplytics.streaming.incremental import IncrementalOrders, fact_orders_job, order_arrivals
+from shoplytics.streaming.incremental import GROUP, IncrementalOrders, OrderJob, fact_orders_job, order_arrivals
 from shoplytics.streaming.quality_counts import KIND, StreamingQualityCounts
 
 CHUNKS = 6
@@ -111,3 +111,28 @@ def test_streamed_key_rules_are_counted_without_joins(spark, tmp_path):
     assert found["shop_orders", "fk_customer"] == 3 and found["order_items", "fk_order"] == 0
     plan = counts._key_violations([r for r in counts.rules if r.kind != "satisfies" and r.kind != "not_null"])
     assert "Join" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_are_looked_up_only_for_some_of_the_groups(spark, tmp_path):
+    # Made-up orders of two months: the first batch brings both, the second one only changes May.
+    seen = []
+
+    def compute(orders, lines):
+        seen.append(lines._jdf.queryExecution().optimizedPlan().toString())
+        return orders.join(lines, "order_id").groupBy(GROUP).agg(F.count("order_id").alias("lines"))
+
+    job = IncrementalOrders(spark, OrderJob(lambda: F.date_format("order_date", "yyyy-MM"), compute, ["lines"]), str(tmp_path))
+
+    def arriving(orders, lines):
+        headers = spark.createDataFrame(orders, "order_id string, day string").selectExpr("order_id", "date(day) order_date", "'order' _kind")
+        rows = spark.createDataFrame(lines, "order_id string, product_id string").withColumn("_kind", F.lit("line"))
+        every = headers.unionByName(rows, allowMissingColumns=True)
+        fields = [f for f in ORDERS.fields + ORDER_ITEMS.fields if f.name not in every.columns]
+        return every.select("*", *{f.name: F.lit(None).cast(f.dataType).alias(f.name) for f in fields}.values())
+
+    job.handle(arriving([("o1", "2025-04-01"), ("o2", "2025-05-01")], [("o1", "p"), ("o2", "p")]), 0)
+    job.handle(arriving([("o3", "2025-05-02")], [("o3", "p"), ("o3", "q")]), 1)
+    job.handle(arriving([("o4", "2025-05-02")], [("o1", "q")]), 2)  # a line of an April order
+    assert ["Join" in plan for plan in seen] == [False, True, False]
+    found = {r[GROUP]: r.lines for r in spark.read.parquet(job.result_path).collect()}
+    assert sorted(found.values()) == [2, 3]
