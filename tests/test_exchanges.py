@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 
+from shoplytics.operators.quality import duplicate_keys
 from shoplytics.operators.warehouse import order_fact_with_customer, order_fact_without_key
 from shoplytics.plans import dashboard
 from shoplytics.schemas import CUSTOMERS, ORDERS
@@ -54,3 +55,13 @@ def test_extracts_are_compressed_and_complete(spark, small_dir, tmp_path):
     files = glob.glob(str(tmp_path / "*" / "part-*"))
     assert files and all(f.endswith(".csv.gz") for f in files)
     assert read_raw_csv(spark, str(tmp_path)).orders.count() == raw.orders.count()
+
+
+def _groups_before_first_exchange(df) -> bool:
+    """Whether a task that reads a table already groups its rows."""
+    above_scan = [step.rpartition("Exchange")[2] for step in _plan(df).split("FileScan")[:-1]]
+    return any("Aggregate" in step for step in above_scan)
+
+
+def test_duplicate_keys_exchange_rows_before_grouping_them(spark, small_dir):
+    assert not _groups_before_first_exchange(duplicate_keys(read_raw(spark, small_dir)))
