@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 
 from shoplytics.operators.quality import duplicate_keys
+from shoplytics.operators.roundtrip import csv_roundtrip
 from shoplytics.operators.warehouse import order_fact_with_customer, order_fact_without_key
 from shoplytics.plans import dashboard
 from shoplytics.schemas import CUSTOMERS, ORDERS
@@ -65,3 +66,7 @@ def _groups_before_first_exchange(df) -> bool:
 
 def test_duplicate_keys_exchange_rows_before_grouping_them(spark, small_dir):
     assert not _groups_before_first_exchange(duplicate_keys(read_raw(spark, small_dir)))
+
+
+def test_csv_roundtrip_exchanges_rows_before_grouping_them(spark, small_dir, tmp_path):
+    assert not _groups_before_first_exchange(csv_roundtrip(read_raw(spark, small_dir), str(tmp_path)))
