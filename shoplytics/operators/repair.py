@@ -16,6 +16,7 @@ from shoplytics.functions.columns import EMAIL_EXCLUDED
 from shoplytics.operators.load import build_warehouse
 from shoplytics.operators.quality import RELATIONS, VALID_STATUSES
 from shoplytics.schemas import RawTables
+from shoplytics.session import dealt, kept
 from shoplytics.sources.raw import read_raw
 
 _BLANK = f"[{EMAIL_EXCLUDED.removeprefix('@')}]+"
@@ -23,6 +24,9 @@ _BLANK = f"[{EMAIL_EXCLUDED.removeprefix('@')}]+"
 #: Columns whose values take the most frequent of their spellings.
 SPELLED = (("customers", "city"), ("customers", "state"), ("products", "category"), ("shop_orders", "payment_method"))
 
+#: Values of so many keys seldom repeat, so they are exchanged before they are counted; fewer are counted first.
+MANY_KEYS = 1_000_000
+
 
 def _form(text: Column) -> Column:
     """What matching texts have in common."""
@@ -36,11 +40,15 @@ def _values(df: DataFrame, column: str) -> DataFrame:
 
 def reference_repairs(df: DataFrame, column: str, known: DataFrame) -> DataFrame:
     """old_value, new_value, rows: values that are not in the only column of ``known`` but match exactly one there."""
-    keys = known.toDF("old_value").where("old_value is not null").distinct()
-    single = keys.groupBy(_form(F.col("old_value")).alias("form")).agg(
-        F.min("old_value").alias("new_value"), F.count(F.lit(1)).alias("matches")
-    )
-    unknown = _values(df, column).join(keys, "old_value", "left_anti")
+    keys, values = known.toDF("old_value").where("old_value is not null"), df.select(column)
+    parents = known.count()
+    if parents > MANY_KEYS:
+        rows = max(parents, df.count())
+        keys, values = dealt(keys, rows, "old_value"), dealt(values, rows, column)
+    unknown = kept(_values(values, column).join(keys.distinct(), "old_value", "left_anti"), "unmatched")
+    # Only keys that match an unknown value are compared with each other.
+    alike = known.toDF("new_value").withColumn("form", _form(F.col("new_value"))).join(unknown.select("form"), "form", "left_semi")
+    single = alike.distinct().groupBy("form").agg(F.min("new_value").alias("new_value"), F.count(F.lit(1)).alias("matches"))
     return unknown.join(single.where("matches = 1"), "form").select("old_value", "new_value", "rows")
 
 

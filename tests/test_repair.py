@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 from shop_example import CUSTOMER_ROWS, ITEM_ROWS, ORDER_ROWS, shop
 
+from shoplytics.operators import repair
 from shoplytics.operators.quality import RELATIONS, VALID_STATUSES
 from shoplytics.operators.repair import SPELLED, find_repairs
 from shoplytics.plans.load import repaired_warehouse_load
@@ -52,3 +53,13 @@ def test_ambiguous_and_unknown_values_stay(spark):
     assert found == {
         ("customer_id", " C00002 ", "C00002", 1), ("status", "RETURNED", "Returned", 1), ("payment_method", "UPI", "upi", 1),
     }
+
+
+def test_only_keys_that_match_an_unknown_value_are_grouped(spark, monkeypatch):
+    values = spark.createDataFrame([(v,) for v in (" k1 ", "k2", "K3", "K3", "k4", None)], "id string")
+    keys = spark.createDataFrame([(k,) for k in ("k1", "k2", "k2", "k3", None)], "key string")
+    for many in (repair.MANY_KEYS, 0):
+        monkeypatch.setattr(repair, "MANY_KEYS", many)
+        found = repair.reference_repairs(values, "id", keys)
+        assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in found.collect()} == {(" k1 ", "k1", 1), ("K3", "k3", 2)}
