@@ -4,13 +4,26 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import re
 
 from shoplytics.operators.quality import duplicate_keys
 from shoplytics.operators.roundtrip import csv_roundtrip
-from shoplytics.operators.warehouse import order_fact_with_customer, order_fact_without_key
+from shoplytics.operators.load import build_warehouse
+from shoplytics.operators.report_pack import monthly_report_pack
+from shoplytics.operators.warehouse import (
+    Star,
+    counted_customers,
+    fact_orders,
+    monthly_kpis,
+    order_fact_with_customer,
+    order_fact_without_key,
+    order_sales,
+    priced_lines,
+)
 from shoplytics.plans import dashboard
 from shoplytics.schemas import CUSTOMERS, ORDERS
 from shoplytics.sources.raw import read_raw, read_raw_csv, write_raw_csv
+from shoplytics.sources.warehouse_store import read_warehouse
 
 DAY = dt.date(2025, 1, 1)
 
@@ -64,6 +77,35 @@ def _groups_before_first_exchange(df) -> bool:
     return any("Aggregate" in step for step in above_scan)
 
 
+def test_order_facts_exchange_lines_before_grouping_them(spark, small_dir):
+    raw = read_raw(spark, small_dir)
+    fact = fact_orders(raw.orders, counted_customers(raw.customers), priced_lines(raw.items, raw.products))
+    assert not _groups_before_first_exchange(fact)
+    assert not _groups_before_first_exchange(Star(raw).monthly_kpis())
+
+
+def test_monthly_mart_reads_only_what_it_counts(spark, small_dir):
+    plan = _plan(Star(read_raw(spark, small_dir)).monthly_kpis())
+    assert "order_date" in plan and "payment_method" not in plan and "signup_date" not in plan
+
+
+def test_sales_add_up_like_the_order_fact(spark):
+    orders, customers, lines = _tables(spark)
+    counted = counted_customers(customers)
+    found = monthly_kpis(order_sales(orders, counted, lines)).collect()
+    assert found == monthly_kpis(order_fact_with_customer(orders, counted, lines)).collect()
+    assert [(r.orders, r.customers, int(r.revenue), int(r.profit)) for r in found] == [(2, 3, 24, 16)]
+
+
+def test_report_pack_exchanges_the_months_of_orders_once(spark, small_dir, tmp_path):
+    build_warehouse(read_raw(spark, small_dir), str(tmp_path))
+    pack = monthly_report_pack(read_warehouse(spark, str(tmp_path)))
+    assert pack.collect()
+    ran = _plan(pack).split("== Initial Plan ==")[0]
+    exchanges = [x for x in re.findall(r"- Exchange hashpartitioning\((.*)", ran) if x.startswith("order_id") or re.match(r"year_month\S*, order_id", x)]
+    assert len([x for x in exchanges if "REPARTITION_BY_NUM" in x]) == 1 and not any(x.startswith("year_month") for x in exchanges)
+
+
 def test_duplicate_keys_exchange_rows_before_grouping_them(spark, small_dir):
     assert not _groups_before_first_exchange(duplicate_keys(read_raw(spark, small_dir)))
 
