@@ -136,3 +136,14 @@ def test_lines_are_looked_up_only_for_some_of_the_groups(spark, tmp_path):
     assert ["Join" in plan for plan in seen] == [False, True, False]
     found = {r[GROUP]: r.lines for r in spark.read.parquet(job.result_path).collect()}
     assert sorted(found.values()) == [2, 3]
+
+
+def test_lines_are_staged_as_they_arrive(spark, tmp_path):
+    # Made-up lines of many orders in one file: staging neither exchanges nor splits them.
+    lines = spark.range(100).selectExpr("concat('o', id) order_id", "'p' product_id", "1L quantity", "9.5BD unit_price", "0BD discount")
+    lines.select(*(F.col(f.name).cast(f.dataType) for f in ORDER_ITEMS)).coalesce(1).write.parquet(str(tmp_path / "items"))
+    spark.createDataFrame([], ORDERS).write.parquet(str(tmp_path / "orders"))
+    job = IncrementalOrders(spark, OrderJob(lambda: F.lit("all"), lambda orders, lines: orders.select("order_id", GROUP), ["order_id"]), str(tmp_path / "state"))
+    job.run(order_arrivals(spark, str(tmp_path / "orders"), str(tmp_path / "items")))
+    staged = [name for _, _, names in os.walk(job.staged_lines) for name in names if name.startswith("part-")]
+    assert len(staged) == 1 and spark.read.parquet(job.staged_lines).count() == 100
