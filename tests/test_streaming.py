@@ -145,5 +145,5 @@ def test_lines_are_staged_as_they_arrive(spark, tmp_path):
     spark.createDataFrame([], ORDERS).write.parquet(str(tmp_path / "orders"))
     job = IncrementalOrders(spark, OrderJob(lambda: F.lit("all"), lambda orders, lines: orders.select("order_id", GROUP), ["order_id"]), str(tmp_path / "state"))
     job.run(order_arrivals(spark, str(tmp_path / "orders"), str(tmp_path / "items")))
-    staged = [name for _, _, names in os.walk(job.staged_lines) for name in names if name.startswith("part-")]
-    assert len(staged) == 1 and spark.read.parquet(job.staged_lines).count() == 100
+    files = spark.read.parquet(job.staged_lines).groupBy(F.input_file_name()).count().collect()
+    assert [r["count"] for r in files] == [100]
