order_change_feed_kpis: look up each changed order once

Symptom: The job shuffled 1,534 MB for 67 MB of shop tables (ten times sf0.1), most of it to find which orders moved to another month or customer.
Evidence: Each batch read the current orders twice, exchanged old and new places again by order and place, and grouped tables by key that already had one row per key. Grouped rows carried their key twice.
Fix: One join by order gives each changed order's row before and after the batch, and the revenue joins in the same partitions. A merged table or a first batch on its own is not grouped again, and rows are compared without their key.
Effect: at 1 GB of input CPU 3780 -> 2987 s, shuffle 17.11 -> 13.61 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 5.34 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 638 -> 570 MB; at 6 GB of input CPU 18430 -> 14547 s, shuffle 110.85 -> 88.12 GB, spill 21.02 -> 18.49 GB, read 34.30 -> 33.59 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 1376 -> 1342 MB; with hot keys, at 1 GB of input CPU 3650 -> 3280 s, shuffle 16.32 -> 13.03 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 5.21 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 638 -> 545 MB.

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,12 +38,12 @@ _SUMS = {"orders": "long", "customers": "long", "revenue": REVENUE, "revenue_ord
 _PLACE = "struct<year_month:string,customer_id:string>"
 
 
-def _placed(changes: DataFrame, orders: int) -> DataFrame:
-    """order_id, place, orders: the month and customer under which each order counts, if it does."""
-    counts = ~F.coalesce("deleted", F.lit(False)) & (F.col("status") != "Cancelled")
-    known = F.col("change_number").isNotNull() & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
-    place = F.struct(year_month("order_date").alias("year_month"), "customer_id").cast(_PLACE)
-    return changes.where(counts & known).select("order_id", place.alias("place"), F.lit(orders).alias("orders"))
+def _place(change: str) -> Column:
+    """The month and customer under which an order counts after a change; null if it doesn't count."""
+    customer, day = F.col(f"{change}.customer_id"), F.col(f"{change}.order_date")
+    counts = ~F.coalesce(f"{change}.deleted", F.lit(False)) & (F.col(f"{change}.status") != "Cancelled")
+    known = F.col(f"{change}.change_number").isNotNull() & customer.isNotNull() & day.isNotNull()
+    return F.when(counts & known, F.struct(year_month(day).alias("year_month"), customer.alias("customer_id")).cast(_PLACE))
 
 
 class OrderChangeFeed:
@@ -81,18 +81,19 @@ class OrderChangeFeed:
         return self.spark.read.parquet(f"{inputs}/orders"), self.spark.read.parquet(f"{inputs}/customers")
 
     def _moves(self, batch_id: int) -> DataFrame:
-        """order_id, place, orders: -1 where an order no longer counts, 1 where it counts from this batch on."""
-        changed = self.orders.batch(batch_id).select("order_id")
-        before, after = self.orders.read(batch_id, changed), self.orders.read(batch_id + 1, changed)
-        places = _placed(before, -1).unionByName(_placed(after, 1))
-        return places.groupBy("order_id", "place").agg(F.sum("orders").alias("orders")).where("orders != 0")
+        """place, orders, revenue, profit: -1 where an order no longer counts, 1 where it counts from this batch on."""
+        revenue, _ = self._static
+        moved = self.orders.replaced(batch_id).select("order_id", _place("before").alias("old"), _place("after").alias("new"))
+        moved = moved.where(~F.col("old").eqNullSafe(F.col("new"))).join(revenue, "order_id")
+        ends = [F.struct(F.col(c).alias("place"), F.lit(orders).alias("orders")) for c, orders in (("old", -1), ("new", 1))]
+        return moved.select(F.inline(F.array(*ends)), "revenue", "profit").where("place is not null")
 
     def _shares(self, batch_id: int) -> DataFrame:
         """What the moved orders of each customer and month add to that month, and the customer's orders
         in it before the batch (``held``)."""
-        revenue, customers = self._static
+        _, customers = self._static
         orders, rows = F.col("orders"), F.col("customer_rows")
-        shares = self._moves(batch_id).join(revenue, "order_id").groupBy("place").agg(
+        shares = self._moves(batch_id).groupBy("place").agg(
             F.sum(orders).alias("orders"),
             *(F.sum(F.col(c) * orders).cast(REVENUE).alias(c) for c in ("revenue", "profit")),
             *(F.sum(F.when(F.col(c).isNotNull(), orders)).alias(f"{c}_orders") for c in ("revenue", "profit")),
@@ -107,7 +108,7 @@ class OrderChangeFeed:
         changes.write.mode("overwrite").parquet(f"{self.received}/batch={batch_id}")
         self.orders.put(changes, batch_id)
         shares = self._shares(batch_id).checkpoint()
-        self.places.put(shares.select("place", (F.col("held") + F.col("orders")).alias("orders")), batch_id)
+        self.places.put(shares.select("place", (F.col("held") + F.col("orders")).alias("orders")), batch_id, one_per_key=True)
         added = shares.select("place.year_month", *(F.coalesce(c, F.lit(0)).cast(t).alias(c) for c, t in _SUMS.items()))
         months = self._months(batch_id).unionByName(added).groupBy("year_month").agg(
             *(F.sum(c).cast(t).alias(c) for c, t in _SUMS.items())

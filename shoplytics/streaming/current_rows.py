@@ -14,7 +14,7 @@ can be deleted by hand while no batch is unfinished.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,10 +38,13 @@ class CurrentRows:
         spark.createDataFrame([], self.schema).write.mode("append").partitionBy(BATCH).parquet(self.batches)
         spark.createDataFrame([], "batch long").write.mode("append").parquet(self.merges)
 
+    def _row(self) -> Column:
+        """What a row holds besides its key; the greatest of these is the newest."""
+        return F.struct(self.newest_by, *(c for c in self.schema.fieldNames() if c not in (self.key, self.newest_by)))
+
     def _newest(self, rows: DataFrame) -> DataFrame:
-        whole = F.max(F.struct(F.col(self.newest_by).alias("_order"), *self.schema.fieldNames()))
-        newest = rows.where(F.col(self.key).isNotNull()).groupBy(self.key).agg(whole.alias("_row"))
-        return newest.select(*(F.col(f"_row.{c}").alias(c) for c in self.schema.fieldNames()))
+        newest = rows.where(F.col(self.key).isNotNull()).groupBy(self.key).agg(F.max(self._row()).alias("_row"))
+        return newest.select(self.key, "_row.*").select(*self.schema.fieldNames())
 
     def _last_merge(self, before_batch: int | None = None) -> int | None:
         merges = self.spark.read.schema("batch long").parquet(self.merges)
@@ -57,11 +60,19 @@ class CurrentRows:
         if last_merge is not None:
             merged = self.spark.read.schema(self.schema).parquet(f"{self.merged}/{last_merge}")
             rows = merged.unionByName(rows.where(F.col(BATCH) > last_merge))
-        return self._newest(rows if keys is None else rows.join(keys, self.key, "left_semi"))
+        if keys is not None:
+            rows = rows.join(keys, self.key, "left_semi")
+        # The merged table, or the first batch, has one row per key as long as nothing came after it.
+        alone = before_batch is not None and before_batch <= (1 if last_merge is None else last_merge + 1)
+        return rows if alone else self._newest(rows)
+
+    def put(self, rows: DataFrame, batch_id: int, one_per_key: bool = False) -> None:
+        """Add the rows of a batch; rows without a key are left out.
 
-    def put(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a batch; rows without a key are left out."""
-        newest = self._newest(rows.select(*self.columns, F.lit(batch_id).cast("long").alias(BATCH)))
+        ``one_per_key`` says that no key comes twice, so that the rows need no grouping.
+        """
+        newest = rows.select(*self.columns, F.lit(batch_id).cast("long").alias(BATCH))
+        newest = newest.where(F.col(self.key).isNotNull()) if one_per_key else self._newest(newest)
         newest.drop(BATCH).write.mode("overwrite").parquet(f"{self.batches}/{BATCH}={batch_id}")
         if (batch_id + 1) % self.merge_every == 0:
             self.merge()
@@ -72,12 +83,15 @@ class CurrentRows:
         newest_batch = self.spark.read.schema(self.schema).parquet(self.batches).agg(F.max(BATCH)).first()[0]
         if newest_batch is None or (last_merge is not None and newest_batch <= last_merge):
             return
-        self._rows().write.mode("overwrite").parquet(f"{self.merged}/{newest_batch}")
+        self._rows(newest_batch + 1).write.mode("overwrite").parquet(f"{self.merged}/{newest_batch}")
         self.spark.createDataFrame([(newest_batch,)], "batch long").coalesce(1).write.mode("append").parquet(self.merges)
 
-    def batch(self, batch_id: int) -> DataFrame:
-        """The newest row of each key that one batch brought."""
-        return self.spark.read.schema(self.schema).parquet(self.batches).where(F.col(BATCH) == batch_id).select(*self.columns)
+    def replaced(self, batch_id: int) -> DataFrame:
+        """key, before, after: for each key of a batch, what its row held before the batch and holds since."""
+        batch = self.spark.read.schema(self.schema).parquet(self.batches).where(F.col(BATCH) == batch_id)
+        before = self._rows(batch_id, batch.select(self.key)).select(self.key, self._row().alias("before"))
+        both = batch.select(self.key, self._row().alias("came")).join(before, self.key, "left")
+        return both.select(self.key, "before", F.greatest("before", "came").alias("after"))
 
     def read(self, before_batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """One row per key: the last merged table with the batches since then.

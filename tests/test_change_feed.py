@@ -74,6 +74,34 @@ def test_a_batch_handled_again_counts_once(spark, tmp_path, merge_every):
     assert_same_rows([tuple(r) for r in job.monthly_kpis().collect()], [tuple(r) for r in expected.collect()], "mart")
 
 
+def test_of_changes_with_one_number_the_greatest_row_counts(spark, tmp_path):
+    raw = shop(spark)
+    order = tuple(raw.orders.where("order_id is not null").first())
+    rows = [(*order[:3], status, None, 1, None) for status in (None, "Delivered", "Returned")]
+    for arrival in (rows, rows[::-1]):
+        job = OrderChangeFeed(spark, raw, str(tmp_path / str(arrival[0][3])))
+        for number, row in enumerate(arrival):
+            job.handle(spark.createDataFrame([row, row], CHANGES), number)
+        assert [r.status for r in job.current_orders().collect()] == ["Returned"]
+        assert [r.orders for r in job.monthly_kpis().collect()] == [1]
+
+
+def test_changed_orders_are_exchanged_by_order_only(spark, tmp_path):
+    raw = shop(spark)
+    job = OrderChangeFeed(spark, raw, str(tmp_path))
+    for number in (0, 1):
+        job.handle(spark.createDataFrame([(*o, number, False) for o in raw.orders.collect()], CHANGES), number)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job._moves(1)._jdf.queryExecution().executedPlan().toString()
+        # The batch, its keys, the rows they replace, and the revenue of orders.
+        assert plan.count("Exchange hashpartitioning(order_id") == plan.count("Exchange") == 4
+        assert "Aggregate" not in job.orders.read(1)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 @pytest.mark.parametrize("merge_every", [1, 2, 50])
 def test_repeated_batches_leave_the_table_as_it_is(spark, tmp_path, merge_every):
     table = CurrentRows(spark, str(tmp_path), ORDERS, "order_id", merge_every=merge_every)
