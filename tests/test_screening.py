@@ -9,6 +9,7 @@ from decimal import Decimal as D
 from shop_example import CUSTOMER_ROWS, ITEM_ROWS, ORDER_ROWS, PRODUCT_ROWS, shop
 
 from shoplytics.operators import quality as q
+from shoplytics.operators import screening
 from shoplytics.operators.screening import accepted_tables, load_with_rejects, screen_tables
 from shoplytics.plans.load import load_extracts_with_rejects
 from shoplytics.sources import warehouse_store as store
@@ -44,6 +45,15 @@ def test_one_row_of_each_id_stays(spark, tmp_path):
     assert screened["order_items"].where("outcome = 'accepted'").count() == 2 * len(ITEM_ROWS)
 
 
+def test_lines_are_written_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(screening, "scratch_path", lambda *_: str(tmp_path / "staged"))
+    lines = [*ITEM_ROWS, ITEM_ROWS[0], (None, *ITEM_ROWS[0][1:])]
+    screened = screen_tables(shop(spark, items=lines), str(tmp_path / "screened"))
+    outcomes = Counter(r.outcome for r in screened["order_items"].collect())
+    assert outcomes == {"accepted": len(ITEM_ROWS) + 1, "rejected": 1}
+    assert {p.name for p in (tmp_path / "staged").iterdir()} == {"customers", "products", "shop_orders"}
+
+
 def test_clean_shop_loads_whole(spark, tmp_path):
     found = counts(load_with_rejects(shop(spark), str(tmp_path / "warehouse"), str(tmp_path / "screened")))
     assert len(found) == 17
